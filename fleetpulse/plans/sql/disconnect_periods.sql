@@ -3,13 +3,14 @@ WITH p AS (
   SELECT message_type, em_id,
          CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
               THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:\d{2})$') THEN "timestamp"
-                                 ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS t
+                                 ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS t,
+         row_number() OVER () AS rid
   FROM heartbeats),
 w AS (
   SELECT message_type, em_id, t,
-         lag(t) OVER (PARTITION BY em_id, message_type ORDER BY t) AS lag_timestamp,
-         lag(message_type) OVER (PARTITION BY em_id ORDER BY t, message_type) AS lag_message_type,
-         lag(t) OVER (PARTITION BY em_id ORDER BY t, message_type) AS prev_any,
+         lag(t) OVER (PARTITION BY em_id, message_type ORDER BY t, rid) AS lag_timestamp,
+         lag(message_type) OVER (PARTITION BY em_id ORDER BY t, message_type, rid) AS lag_message_type,
+         lag(t) OVER (PARTITION BY em_id ORDER BY t, message_type, rid) AS prev_any,
          max(t) OVER (PARTITION BY em_id, message_type) AS latest_selfhb_timestamp,
          max(t) OVER (PARTITION BY em_id) AS latest_timestamp,
          min(t) OVER (PARTITION BY em_id, message_type) AS earliest_selfhb_timestamp
