@@ -84,10 +84,15 @@ def epoch_seconds(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
+# Bucket number standing for all history before the rows being annotated.
+HISTORY_BUCKET = -(2**62)
+
+
 def heartbeat_gaps(
     messages: DataFrame,
     key: str = "em_id",
     bucket_seconds: int = GAP_BUCKET_SECONDS,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Annotate every message with its previous beats, series bounds and gaps.
 
@@ -98,6 +103,11 @@ def heartbeat_gaps(
     ``message_type, key, timestamp, eventdate, eventhour, lag_timestamp,
     lag_message_type, latest_selfhb_timestamp, latest_timestamp,
     earliest_selfhb_timestamp, self_hb_diff, any_hb_diff, disconnect_hb_diff``.
+
+    ``history`` optionally summarises earlier messages of the same series
+    (``key, message_type, first_t, last_t``, all earlier than the new rows);
+    it enters the carry-in as one extra bucket, so the new rows are
+    annotated as if the earlier messages were present.
     """
     t = parse_instant("timestamp")
     sec = epoch_seconds(F.col("t"))
@@ -117,6 +127,17 @@ def heartbeat_gaps(
     summary = rows.groupBy(*gw, "message_type", "_bucket").agg(
         F.min("t").alias("_min_t"), F.max("t").alias("_max_t")
     )
+    if history is not None:
+        summary = summary.unionByName(
+            history.select(
+                F.coalesce(F.col(key), F.lit("")).alias("_gk"),
+                F.col(key).isNull().alias("_gn"),
+                "message_type",
+                F.lit(HISTORY_BUCKET).cast("long").alias("_bucket"),
+                F.col("first_t").alias("_min_t"),
+                F.col("last_t").alias("_max_t"),
+            )
+        )
     series = Window.partitionBy(*gw, "message_type")
     gateway = Window.partitionBy(*gw)
     before_bucket = (

@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fleetpulse.operators import machines as m
-from fleetpulse.session import use_utc
-from fleetpulse.sources import tables
+from fleetpulse.session import use_utc, work_dir
+from fleetpulse.sources import sinks, tables
+
+STATE_REPORT_SCHEMA = StructType(
+    [StructField(k, StringType()) for k in m.STATE_REPORT_KEYS]
+    + [StructField("cnt", LongType()), StructField("report", StringType())]
+)
+COOK_REPORT_SCHEMA = StructType(
+    [StructField(k, StringType()) for k in m.COOK_REPORT_KEYS]
+    + [StructField("cnt", LongType())]
+    + [StructField(c, DoubleType()) for c in ("avg", "stdev", "UCL", "LCL")]
+    + [StructField("report", StringType())]
+)
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +154,45 @@ def power_energy_limits(spark: SparkSession, root: str) -> DataFrame:
 def approx_cook_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate cook-time quantiles per chamber and cook type."""
     return m.approx_cook_duration_quantiles(m.cook_start_events(_events(spark, root)))
+
+
+def _report_out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out.rstrip("/") if out else work_dir(spark, name)
+
+
+def write_reports(stacked: DataFrame, out: str) -> None:
+    """Write stacked reports as one table per report (``report=<name>`` folders)."""
+    stacked.hint("rebalance", "report").write.mode("overwrite").partitionBy("report").parquet(out)
+
+
+def read_reports(spark: SparkSession, out: str, schema: StructType) -> dict[str, DataFrame]:
+    """Each written report as its own named table."""
+    stacked = sinks.read_back(spark, out, schema)
+    names = [r["report"] for r in stacked.select("report").distinct().collect()]
+    return {n: stacked.where(F.col("report") == F.lit(n)) for n in sorted(names)}
+
+
+def oven_state_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Oven state job: daily, hourly and per-device counts from one flattening pass.
+
+    The three counts are one GROUPING SETS aggregate written as one table
+    per report; the stacked rows are returned.
+    """
+    out = _report_out(spark, out, "oven_state_report")
+    stacked = m.stacked_state_reports(m.oven_state_events(_events(spark, root)))
+    write_reports(stacked, out)
+    return read_stacked(spark, out, STATE_REPORT_SCHEMA)
+
+
+def cook_start_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cook-start job: all twelve control-limit reports from one flattening pass."""
+    out = _report_out(spark, out, "cook_start_report")
+    stacked = m.stacked_cook_reports(m.cook_start_events(_events(spark, root)))
+    write_reports(stacked, out)
+    return read_stacked(spark, out, COOK_REPORT_SCHEMA)
+
+
+def read_stacked(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """All written reports stacked, ``report`` first."""
+    cols = [f.name for f in schema.fields if f.name != "report"]
+    return sinks.read_back(spark, out, schema).select("report", *cols)

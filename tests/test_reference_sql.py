@@ -2,13 +2,13 @@
 
 import pytest
 
-from fleetpulse.plans import connectivity, ingest, jobs, ovens
+from fleetpulse.plans import connectivity, ingest, jobs, loads, ovens
 from fleetpulse.plans.reference import available, reference_sql
 from tests.compare import assert_same, duck
 
 QUERIES = {
     name: getattr(mod, name)
-    for mod in (connectivity, ovens, jobs, ingest)
+    for mod in (connectivity, ovens, jobs, ingest, loads)
     for name in available()
     if hasattr(mod, name)
 }
