@@ -65,7 +65,6 @@ def window_counter(close_after_ms: int):
         (cnt,) = state.get if state.exists else (0,)
         state.update((cnt + n,))
         state.setTimeoutTimestamp(int(pd.Timestamp(window_start).timestamp() * 1000) + close_after_ms)
-        yield pd.DataFrame({"em_id": [], "window_start": [], "cnt": []})
 
     return count_window
 
@@ -82,16 +81,18 @@ def hourly_counts(beats: DataFrame, lateness_hours: int = 2, folder_slack: str =
     hour) keeps one running count in the checkpointed state.
     """
     close_after_ms = HOUR_MS * (1 + lateness_hours)
+    # Every arriving row advances arrival time, counted or not.
+    arrived = beats.withColumn(
+        "folder_start", F.to_timestamp(F.col("blob_hour"), "yyyy/MM/dd/HH")
+    ).withWatermark("folder_start", folder_slack)
     rows = (
-        counted_edge_beats(beats)
+        counted_edge_beats(arrived)
         .withColumn("window_start", F.date_trunc("hour", F.col("t")))
-        .withColumn("folder_start", F.to_timestamp(F.col("blob_hour"), "yyyy/MM/dd/HH"))
         .where(
             F.col("folder_start")
             <= F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
         )
         .select("em_id", "window_start", "folder_start")
-        .withWatermark("folder_start", folder_slack)
     )
     return rows.groupBy("em_id", "window_start").applyInPandasWithState(
         window_counter(close_after_ms), HOURLY_OUTPUT, HOURLY_STATE, "append",
