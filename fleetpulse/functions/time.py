@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, 'T' or space, HH:mm:ss, optional fraction, optional Z or +-HH:MM.
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -55,7 +54,9 @@ def parse_instant(c: str | Column) -> Column:
     before casting, so the result does not depend on the session zone.
     """
     c = _col(c)
-    zoned = F.when(c.rlike(ZONE_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
+    # Past the pattern check a zone is either a final 'Z' or '+-HH:MM'.
+    has_zone = c.endswith("Z") | F.substring(c, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -172,8 +172,12 @@ def heartbeat_gaps(
 
     # Exact copies tie on (t, message_type); one row id orders them the same
     # way in both windows, so each copy's series and gateway gaps pair up.
+    # The join must keep the raw rows partitioned by (gateway, bucket) so the
+    # windows below need no further exchange and no task holds a whole
+    # gateway; a broadcast of either side would hand the rows the other
+    # side's partitioning, so a sort-merge join is requested.
     joined = rows.withColumn("_row", F.monotonically_increasing_id()).join(
-        carry, on=[*gw, "_bucket"], how="inner"
+        carry.hint("shuffle_merge"), on=[*gw, "_bucket"], how="inner"
     )
     in_gateway = Window.partitionBy(*gw, "_bucket").orderBy("t", "message_type", "_row")
     in_series = Window.partitionBy(*gw, "_bucket", "message_type").orderBy("t", "_row")

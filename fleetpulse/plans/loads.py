@@ -276,30 +276,47 @@ CANDIDATE_SCHEMA = StructType(
         StructField("batch", StringType()),
     ]
 )
-BATCH_SCHEMA = StructType([StructField("batch", StringType())])
+STATE_VERSIONS_SCHEMA = StructType(list(SERIES_STATE_SCHEMA.fields) + [StructField("batch", StringType())])
 
 
-def _done_batches(spark: SparkSession, out: str) -> set[str]:
-    return {r["batch"] for r in _read_or_empty(spark, f"{out}/batches", BATCH_SCHEMA).collect()}
+def _ledger(spark: SparkSession, out: str) -> list[str]:
+    """Merged batch names in merge order (batch names sort in time order).
+
+    A batch counts as merged once its state version exists; the state is
+    written last, so an interrupted batch is simply merged again.
+    """
+    rows = _read_or_empty(spark, f"{out}/state", STATE_VERSIONS_SCHEMA).select("batch").distinct().collect()
+    return sorted(r["batch"] for r in rows)
+
+
+def _state(spark: SparkSession, out: str, done: list[str]) -> DataFrame:
+    if not done:
+        return spark.createDataFrame([], SERIES_STATE_SCHEMA)
+    return spark.read.schema(SERIES_STATE_SCHEMA).parquet(f"{out}/state/batch={done[-1]}")
 
 
-def update_outages(messages: DataFrame, out: str, batch: str, threshold: int | None = None) -> None:
+def update_outages(
+    messages: DataFrame, out: str, batch: str, threshold: int | None = None, done: list[str] | None = None
+) -> list[str]:
     """Merge one batch of newer messages into the stored outage state.
 
     Stored are only *candidate* rows (a gap above the threshold, or the last
     beat of a series within its batch) with the values that depend on
-    earlier beats, and a one-row-per-series state of first and last beat.
-    Batches must be newer than the stored history; a batch already merged
-    (by name) is skipped, so re-running changes nothing.
+    earlier beats, and a one-row-per-series state of first and last beat,
+    written as a new version per batch so no write replaces what it reads.
+    Batches must be newer than the stored history and their names must sort
+    in time order (days as 'yyyy-MM-dd' do); a batch already merged (by
+    name) is skipped, so re-running changes nothing.  Returns the merged
+    batch names.
     """
     from fleetpulse.operators import outages
 
     threshold = outages.OUTAGE_SECONDS if threshold is None else threshold
     spark = messages.sparkSession
-    checkpoint_root(spark)
-    if batch in _done_batches(spark, out):
-        return
-    state = _read_or_empty(spark, f"{out}/series_state", SERIES_STATE_SCHEMA)
+    done = _ledger(spark, out) if done is None else done
+    if batch in done:
+        return done
+    state = _state(spark, out, done)
     gaps = outages.heartbeat_gaps(messages, history=state)
     T = F.lit(threshold)
     candidates = gaps.where(
@@ -308,22 +325,22 @@ def update_outages(messages: DataFrame, out: str, batch: str, threshold: int | N
         | (F.col("timestamp") == F.col("latest_selfhb_timestamp"))
     ).select(
         "message_type", "em_id", "timestamp", "lag_timestamp", "lag_message_type",
-        "self_hb_diff", "any_hb_diff", F.lit(batch).alias("batch"),
+        "self_hb_diff", "any_hb_diff",
     )
     candidates.write.mode("overwrite").parquet(f"{out}/candidates/batch={batch}")
     parsed = messages.select("em_id", "message_type", parse_instant("timestamp").alias("t")).where(
         F.col("t").isNotNull()
     )
-    new_state = (
+    (
         state.unionByName(
             parsed.groupBy("em_id", "message_type").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
         )
         .groupBy("em_id", "message_type")
         .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
-        .checkpoint()
+        .write.mode("overwrite")
+        .parquet(f"{out}/state/batch={batch}")
     )
-    new_state.write.mode("overwrite").parquet(f"{out}/series_state")
-    spark.createDataFrame([(batch,)], BATCH_SCHEMA).write.mode("append").parquet(f"{out}/batches")
+    return done + [batch]
 
 
 def read_outages(spark: SparkSession, out: str, threshold: int | None = None) -> DataFrame:
@@ -331,11 +348,13 @@ def read_outages(spark: SparkSession, out: str, threshold: int | None = None) ->
     from fleetpulse.operators import outages
 
     threshold = outages.OUTAGE_SECONDS if threshold is None else threshold
-    done = _done_batches(spark, out)
-    cand = _read_or_empty(spark, f"{out}/candidates", CANDIDATE_SCHEMA).where(
-        F.col("batch").isin(sorted(done))
+    done = _ledger(spark, out)
+    if not done:
+        return spark.createDataFrame([], StructType(outages_period_fields()))
+    cand = spark.read.schema(CANDIDATE_SCHEMA).option("basePath", f"{out}/candidates").parquet(
+        *[f"{out}/candidates/batch={b}" for b in done]
     )
-    state = _read_or_empty(spark, f"{out}/series_state", SERIES_STATE_SCHEMA)
+    state = _state(spark, out, done)
     gw_last = state.groupBy("em_id").agg(F.max("last_t").alias("gw_last"))
     c, s, g = cand.alias("c"), state.alias("s"), gw_last.alias("g")
     rows = (
@@ -356,27 +375,55 @@ def read_outages(spark: SparkSession, out: str, threshold: int | None = None) ->
     return outages.periods_from_gaps(rows, threshold)
 
 
-def event_days(messages: DataFrame) -> list[str]:
-    """UTC dates of the parseable event times, ascending (one row per calendar day)."""
-    days = (
-        messages.select(utc_date_text(parse_instant("timestamp")).alias("d"))
-        .where(F.col("d").isNotNull())
-        .distinct()
-        .collect()
+def outages_period_fields():
+    from fleetpulse.plans.jobs import period_schema
+
+    return list(period_schema().fields)
+
+
+def stage_by_event_day(messages: DataFrame, path: str) -> list[str]:
+    """Write messages partitioned by the UTC day of their parsed time; returns the days.
+
+    This is the daily layout the incremental job consumes: each update reads
+    one day's partition only.
+    """
+    day = utc_date_text(parse_instant("timestamp"))
+    (
+        messages.select("message_type", "em_id", "timestamp", day.alias("day"))
+        .where(F.col("day").isNotNull())
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(path)
     )
-    return sorted(r["d"] for r in days)
+    staged = spark_read_days(messages.sparkSession, path)
+    return sorted(r["day"] for r in staged.select("day").distinct().collect())
+
+
+STAGED_SCHEMA = StructType(
+    [
+        StructField("message_type", StringType()),
+        StructField("em_id", StringType()),
+        StructField("timestamp", StringType()),
+        StructField("day", StringType()),
+    ]
+)
+
+
+def spark_read_days(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
 def outage_periods_incremental(
     spark: SparkSession, root: str, out: str | None = None, days_per_batch: int = 1
 ) -> DataFrame:
-    """Build the outage table day by day (each day merged into the stored state)."""
+    """Build the outage table day by day, each day's beats merged into the stored state."""
     use_utc(spark)
     out = _out(spark, out, "outage_periods_incremental")
     beats = tables.heartbeats(spark, root).select("message_type", "em_id", "timestamp")
-    day = utc_date_text(parse_instant("timestamp"))
-    days = event_days(beats)
+    days = stage_by_event_day(beats, f"{out}/by_day")
+    staged = spark_read_days(spark, f"{out}/by_day")
+    done = _ledger(spark, out)
     for i in range(0, len(days), days_per_batch):
         chunk = days[i : i + days_per_batch]
-        update_outages(beats.where(day.isin(chunk)), out, batch=chunk[0])
+        done = update_outages(staged.where(F.col("day").isin(chunk)), out, batch=chunk[0], done=done)
     return read_outages(spark, out)

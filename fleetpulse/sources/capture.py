@@ -35,18 +35,19 @@ def read_capture_avro(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                 .load(list(paths))
             )
             break
-        except Exception as err:  # short name unavailable without the Avro package
+        except Exception as err:
+            # The short name needs the Avro package deployed; the class name does not.
             last_error = err
     else:
-        raise last_error  # type: ignore[misc]
+        raise last_error
     path = F.col("_metadata.file_path")
     return raw.select(
         F.col("SequenceNumber").alias("sequence_number"),
         F.col("Offset").alias("offset"),
         F.col("EnqueuedTimeUtc").alias("enqueued_time_utc"),
-        F.col("SystemProperties").cast("map<string,string>").alias("system_properties"),
-        F.col("Properties").cast("map<string,string>").alias("properties"),
-        F.col("Body").cast("string").alias("body"),
+        F.col("SystemProperties").alias("system_properties"),
+        F.col("Properties").alias("properties"),
+        F.col("Body").alias("body"),
         F.regexp_extract(path, r"/(\d+)/\d{4}/\d{2}/\d{2}/\d{2}/", 1).try_cast("int").alias("hub_partition"),
         F.regexp_extract(path, r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1).alias("blob_hour"),
     )

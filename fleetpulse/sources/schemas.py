@@ -32,16 +32,18 @@ ENVELOPE_SCHEMA = StructType(
     ]
 )
 
-# Avro reader schema of capture files (field names as the hub writes them).
+# Avro reader schema of capture files: the six envelope fields, with both
+# property maps and the body read as strings (a body stored as Avro bytes is
+# converted to text by the reader).
 CAPTURE_AVRO_SCHEMA = """
-{"type": "record", "name": "EventData", "namespace": "capture",
+{"type": "record", "name": "CaptureEnvelope",
  "fields": [
   {"name": "SequenceNumber", "type": "long"},
   {"name": "Offset", "type": "string"},
   {"name": "EnqueuedTimeUtc", "type": "string"},
-  {"name": "SystemProperties", "type": {"type": "map", "values": ["long", "double", "string", "bytes"]}},
-  {"name": "Properties", "type": {"type": "map", "values": ["long", "double", "string", "bytes", "null"]}},
-  {"name": "Body", "type": ["null", "bytes"]}
+  {"name": "SystemProperties", "type": {"type": "map", "values": "string"}},
+  {"name": "Properties", "type": {"type": "map", "values": "string"}},
+  {"name": "Body", "type": "string"}
  ]}
 """
 
