@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -83,9 +84,14 @@ def quarantine_reason(t: str = "_t"):
     )
 
 
-def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def classify(raw: DataFrame) -> DataFrame:
+    """Raw heartbeats with their parsed time ``_t`` and quarantine ``reason``."""
+    return raw.withColumn("_t", parse_instant("timestamp")).withColumn("reason", quarantine_reason())
+
+
+def clean_messages(raw: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw heartbeats into distinct clean messages and quarantined rows."""
-    rows = raw.withColumn("_t", parse_instant("timestamp")).withColumn("reason", quarantine_reason())
+    rows = classify(raw) if classified is None else classified
     bad = rows.where(F.col("reason").isNotNull()).drop("_t")
     clean = (
         rows.where(F.col("reason").isNull())
@@ -110,7 +116,17 @@ def load_clean(raw: DataFrame, out: str) -> None:
     checkpoint_root(spark)
     loaded = _read_or_empty(spark, f"{out}/loaded_hours", LOADED_SCHEMA)
     new_rows = raw.join(loaded.distinct(), on="blob_hour", how="left_anti")
-    new_clean, bad = clean_messages(new_rows)
+    # The new rows feed the quarantine, the clean aggregate and the hour
+    # ledger; they are classified once and kept for this load only.
+    classified = classify(new_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merge_clean(spark, classified, out)
+    finally:
+        classified.unpersist()
+
+
+def _merge_clean(spark: SparkSession, classified: DataFrame, out: str) -> None:
+    new_clean, bad = clean_messages(classified, classified)
     new_clean = new_clean.checkpoint()
     bad.write.mode("append").parquet(f"{out}/quarantine")
     stored = _read_or_empty(spark, f"{out}/clean", CLEAN_SCHEMA)
@@ -133,7 +149,7 @@ def load_clean(raw: DataFrame, out: str) -> None:
         .partitionBy("eventdate")
         .parquet(f"{out}/clean")
     )
-    new_rows.select("blob_hour").distinct().write.mode("append").parquet(f"{out}/loaded_hours")
+    classified.select("blob_hour").distinct().write.mode("append").parquet(f"{out}/loaded_hours")
 
 
 def heartbeat_clean_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -211,7 +227,7 @@ def merge_late_rows(late: DataFrame, out: str) -> None:
     checkpoint_root(spark)
     for name, (mtype, keys, schema) in PRESENCE_TABLES.items():
         path = f"{out}/{name}"
-        incoming = _presence_rows(late, mtype, keys).checkpoint()
+        incoming = _presence_rows(late, mtype, keys).persist(StorageLevel.MEMORY_AND_DISK)
         stored = _read_or_empty(spark, path, schema)
         days = incoming.select("day").distinct()
         merged = (
@@ -227,6 +243,7 @@ def merge_late_rows(late: DataFrame, out: str) -> None:
             .partitionBy("day")
             .parquet(path)
         )
+        incoming.unpersist()
 
 
 def read_presence(spark: SparkSession, out: str) -> DataFrame:
