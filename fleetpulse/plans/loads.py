@@ -90,18 +90,22 @@ def classify(raw: DataFrame) -> DataFrame:
 
 
 def clean_messages(raw: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split raw heartbeats into distinct clean messages and quarantined rows."""
+    """Split raw heartbeats into distinct clean messages and quarantined rows.
+
+    Copies of a message share its time text, so rows are grouped first and
+    each message's time is parsed once; messages whose time does not parse
+    are not clean (their rows are in the quarantine).
+    """
     rows = classify(raw) if classified is None else classified
     bad = rows.where(F.col("reason").isNotNull()).drop("_t")
     clean = (
-        rows.where(F.col("reason").isNull())
+        raw.where(F.col("message_type").isin(hb.EDGE_HEARTBEAT, hb.DEVICE_HEARTBEAT) & F.col("em_id").isNotNull())
         .groupBy(*CLEAN_KEY)
-        .agg(
-            F.first("_t").alias("event_time"),
-            F.min("blob_hour").alias("first_blob_hour"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        .agg(F.min("blob_hour").alias("first_blob_hour"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("event_time", parse_instant("timestamp"))
+        .where(F.col("event_time").isNotNull())
         .withColumn("eventdate", F.to_date(utc_date_text("event_time")))
+        .select(*CLEAN_KEY, "event_time", "first_blob_hour", "copies", "eventdate")
     )
     return clean, bad
 
@@ -116,17 +120,9 @@ def load_clean(raw: DataFrame, out: str) -> None:
     checkpoint_root(spark)
     loaded = _read_or_empty(spark, f"{out}/loaded_hours", LOADED_SCHEMA)
     new_rows = raw.join(loaded.distinct(), on="blob_hour", how="left_anti")
-    # The new rows feed the quarantine, the clean aggregate and the hour
-    # ledger; they are classified once and kept for this load only.
-    classified = classify(new_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _merge_clean(spark, classified, out)
-    finally:
-        classified.unpersist()
-
-
-def _merge_clean(spark: SparkSession, classified: DataFrame, out: str) -> None:
-    new_clean, bad = clean_messages(classified, classified)
+    # Each use reads only the columns it needs (the quarantine keeps whole
+    # rows; the clean aggregate and the hour ledger read a few columns).
+    new_clean, bad = clean_messages(new_rows)
     new_clean = new_clean.checkpoint()
     bad.write.mode("append").parquet(f"{out}/quarantine")
     stored = _read_or_empty(spark, f"{out}/clean", CLEAN_SCHEMA)
@@ -144,12 +140,13 @@ def _merge_clean(spark: SparkSession, classified: DataFrame, out: str) -> None:
         .checkpoint()
     )
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "eventdate")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("eventdate")
         .parquet(f"{out}/clean")
     )
-    classified.select("blob_hour").distinct().write.mode("append").parquet(f"{out}/loaded_hours")
+    new_rows.select("blob_hour").distinct().write.mode("append").parquet(f"{out}/loaded_hours")
 
 
 def heartbeat_clean_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -210,6 +207,7 @@ def store_own_day_presence(heartbeats: DataFrame, out: str) -> None:
     for name, (mtype, keys, _) in PRESENCE_TABLES.items():
         (
             _presence_rows(own, mtype, keys)
+            .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
@@ -238,7 +236,8 @@ def merge_late_rows(late: DataFrame, out: str) -> None:
             .checkpoint()
         )
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", "day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(path)
@@ -408,6 +407,7 @@ def stage_by_event_day(messages: DataFrame, path: str) -> list[str]:
     (
         messages.select("message_type", "em_id", "timestamp", day.alias("day"))
         .where(F.col("day").isNotNull())
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(path)
