@@ -60,3 +60,10 @@ def watchlist_ids(watchlist: DataFrame, list_name: str) -> DataFrame:
         .where(F.col("em_id").isNotNull())
         .distinct()
     )
+
+
+def keep_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Whole rows whose ``column`` equals one of ``values`` (exact text); an empty list keeps none."""
+    if not values:
+        return df.where(F.lit(False))
+    return df.where(F.col(column).isin(list(dict.fromkeys(values))))

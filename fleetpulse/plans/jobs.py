@@ -305,6 +305,15 @@ def read_by_gateway(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_back(spark, out, BY_GATEWAY_SCHEMA).select(*HEARTBEAT_COLUMNS, "emid")
 
 
+def read_cohort_partitions(spark: SparkSession, out: str, cohort: DataFrame) -> DataFrame:
+    """Rows of a per-gateway layout for the cohort's gateways only.
+
+    The semi-join on the partition column lets Spark prune the folders of
+    other gateways (dynamic partition pruning when the cohort is small).
+    """
+    return sinks.read_back(spark, out, BY_GATEWAY_SCHEMA).join(cohort.select("em_id"), on="em_id", how="left_semi")
+
+
 def partition_by_gateway_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rewrite heartbeats as one folder per gateway, keeping a text copy of the key."""
     use_utc(spark)
@@ -343,7 +352,7 @@ def cohort_disconnect_period_job(
     ).checkpoint()
     copy_dir = f"{out}/by_gateway"
     write_by_gateway(cohorts.cohort_messages(beats, cohort), copy_dir)
-    members = sinks.read_back(spark, copy_dir, BY_GATEWAY_SCHEMA).join(cohort, on="em_id", how="left_semi")
+    members = read_cohort_partitions(spark, copy_dir, cohort)
     periods = outages.disconnect_periods(members.select("message_type", "emid", "timestamp"), key="emid")
     periods.write.mode("overwrite").parquet(f"{out}/periods")
     return sinks.read_back(spark, f"{out}/periods", period_schema("emid"))
