@@ -272,14 +272,6 @@ def presence_late_merge(spark: SparkSession, root: str, out: str | None = None)
 
 # ---------------------------------------------------------------- incremental outages
 
-SERIES_STATE_SCHEMA = StructType(
-    [
-        StructField("em_id", StringType()),
-        StructField("message_type", StringType()),
-        StructField("first_t", TimestampType()),
-        StructField("last_t", TimestampType()),
-    ]
-)
 CANDIDATE_SCHEMA = StructType(
     [
         StructField("message_type", StringType()),
@@ -292,38 +284,46 @@ CANDIDATE_SCHEMA = StructType(
         StructField("batch", StringType()),
     ]
 )
-STATE_VERSIONS_SCHEMA = StructType(list(SERIES_STATE_SCHEMA.fields) + [StructField("batch", StringType())])
+LEDGER_SCHEMA = StructType([StructField("seq", LongType()), StructField("batch", StringType())])
 
 
 def _ledger(spark: SparkSession, out: str) -> list[str]:
-    """Merged batch names in merge order (batch names sort in time order).
+    """Merged batch names in merge order; a batch is recorded after its rows are written."""
+    rows = _read_or_empty(spark, f"{out}/batches", LEDGER_SCHEMA).collect()
+    return [r["batch"] for r in sorted(rows, key=lambda r: r["seq"])]
 
-    A batch counts as merged once its state version exists; the state is
-    written last, so an interrupted batch is simply merged again.
-    """
-    rows = _read_or_empty(spark, f"{out}/state", STATE_VERSIONS_SCHEMA).select("batch").distinct().collect()
-    return sorted(r["batch"] for r in rows)
 
-
-def _state(spark: SparkSession, out: str, done: list[str]) -> DataFrame:
+def _candidates(spark: SparkSession, out: str, done: list[str]) -> DataFrame:
     if not done:
-        return spark.createDataFrame([], SERIES_STATE_SCHEMA)
-    return spark.read.schema(SERIES_STATE_SCHEMA).parquet(f"{out}/state/batch={done[-1]}")
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    return spark.read.schema(CANDIDATE_SCHEMA).option("basePath", f"{out}/candidates").parquet(
+        *[f"{out}/candidates/batch={b}" for b in done]
+    )
+
+
+def _series_state(candidates: DataFrame) -> DataFrame:
+    """First and last beat of every series, from the stored candidates.
+
+    Every batch stores each series' first and last beat, so the minimum and
+    maximum over candidates are the series bounds of all merged history.
+    """
+    return candidates.groupBy("em_id", "message_type").agg(
+        F.min("timestamp").alias("first_t"), F.max("timestamp").alias("last_t")
+    )
 
 
 def update_outages(
     messages: DataFrame, out: str, batch: str, threshold: int | None = None, done: list[str] | None = None
 ) -> list[str]:
-    """Merge one batch of newer messages into the stored outage state.
-
-    Stored are only *candidate* rows (a gap above the threshold, or the last
-    beat of a series within its batch) with the values that depend on
-    earlier beats, and a one-row-per-series state of first and last beat,
-    written as a new version per batch so no write replaces what it reads.
-    Batches must be newer than the stored history and their names must sort
-    in time order (days as 'yyyy-MM-dd' do); a batch already merged (by
-    name) is skipped, so re-running changes nothing.  Returns the merged
-    batch names.
+    """Merge one batch of newer messages into the stored outage candidates.
+
+    Stored per batch are only *candidate* rows, with the values that depend
+    on earlier beats: a gap above the threshold, or the first or last beat
+    of a series.  Series bounds of the history come from the candidates, so
+    one Spark job annotates the batch against all earlier batches.  Batches
+    must be newer than the stored history; a batch already merged (by name)
+    is skipped, so re-running changes nothing.  Returns the merged batch
+    names.
     """
     from fleetpulse.operators import outages
 
@@ -332,45 +332,33 @@ def update_outages(
     done = _ledger(spark, out) if done is None else done
     if batch in done:
         return done
-    state = _state(spark, out, done)
-    gaps = outages.heartbeat_gaps(messages, history=state)
+    history = _series_state(_candidates(spark, out, done))
+    gaps = outages.heartbeat_gaps(messages, history=history)
     T = F.lit(threshold)
     candidates = gaps.where(
         F.coalesce(F.col("self_hb_diff") > T, F.lit(False))
         | F.coalesce(F.col("any_hb_diff") > T, F.lit(False))
         | (F.col("timestamp") == F.col("latest_selfhb_timestamp"))
+        | (F.col("timestamp") == F.col("earliest_selfhb_timestamp"))
     ).select(
         "message_type", "em_id", "timestamp", "lag_timestamp", "lag_message_type",
         "self_hb_diff", "any_hb_diff",
     )
     candidates.write.mode("overwrite").parquet(f"{out}/candidates/batch={batch}")
-    parsed = messages.select("em_id", "message_type", parse_instant("timestamp").alias("t")).where(
-        F.col("t").isNotNull()
-    )
-    (
-        state.unionByName(
-            parsed.groupBy("em_id", "message_type").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-        )
-        .groupBy("em_id", "message_type")
-        .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
-        .write.mode("overwrite")
-        .parquet(f"{out}/state/batch={batch}")
-    )
+    spark.createDataFrame([(len(done) + 1, batch)], LEDGER_SCHEMA).write.mode("append").parquet(f"{out}/batches")
     return done + [batch]
 
 
 def read_outages(spark: SparkSession, out: str, threshold: int | None = None) -> DataFrame:
-    """The current outage periods from stored candidates and series state."""
+    """The current outage periods from the stored candidates."""
     from fleetpulse.operators import outages
 
     threshold = outages.OUTAGE_SECONDS if threshold is None else threshold
     done = _ledger(spark, out)
     if not done:
         return spark.createDataFrame([], StructType(outages_period_fields()))
-    cand = spark.read.schema(CANDIDATE_SCHEMA).option("basePath", f"{out}/candidates").parquet(
-        *[f"{out}/candidates/batch={b}" for b in done]
-    )
-    state = _state(spark, out, done)
+    cand = _candidates(spark, out, done)
+    state = _series_state(cand)
     gw_last = state.groupBy("em_id").agg(F.max("last_t").alias("gw_last"))
     c, s, g = cand.alias("c"), state.alias("s"), gw_last.alias("g")
     rows = (
