@@ -86,43 +86,71 @@ def epoch_seconds(ts: Column) -> Column:
 
 # Bucket number standing for all history before the rows being annotated.
 HISTORY_BUCKET = -(2**62)
+# A (gateway, bucket) with more distinct messages than this is split evenly in time.
+HOT_BUCKET_ROWS = 2_000_000
+# Upper bound on the parts of one split bucket (bucket ids leave room for them).
+SUB_BUCKETS = 1 << 20
 
 
-def heartbeat_gaps(
+def bucketed_messages(
     messages: DataFrame,
     key: str = "em_id",
     bucket_seconds: int = GAP_BUCKET_SECONDS,
-    history: DataFrame | None = None,
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Annotate every message with its previous beats, series bounds and gaps.
-
-    Input columns ``message_type``, ``key`` and ``timestamp`` (text).  Rows
-    whose time does not parse are dropped; a NULL key is one gateway.  A
-    series is one gateway and message type; a gateway's rows are ordered by
-    time, then message type.  Output (``key`` keeps its name):
-    ``message_type, key, timestamp, eventdate, eventhour, lag_timestamp,
-    lag_message_type, latest_selfhb_timestamp, latest_timestamp,
-    earliest_selfhb_timestamp, self_hb_diff, any_hb_diff, disconnect_hb_diff``.
+    """Parsed messages, each assigned to a (gateway, time bucket).
 
-    ``history`` optionally summarises earlier messages of the same series
-    (``key, message_type, first_t, last_t``, all earlier than the new rows);
-    it enters the carry-in as one extra bucket, so the new rows are
-    annotated as if the earlier messages were present.
+    A (gateway, bucket) holding more than ``hot_rows`` rows is split into
+    equal time slices.  The hot list comes from a partially aggregated count
+    and has at most (rows / ``hot_rows``) entries, which bounds its broadcast.
     """
     t = parse_instant("timestamp")
-    sec = epoch_seconds(F.col("t"))
-    rows = (
-        messages.select(
-            "message_type", key, F.col("timestamp").alias("_text"), t.alias("t")
-        )
+    parsed = (
+        messages.select("message_type", key, F.col("timestamp").alias("_text"), t.alias("t"))
         .where(F.col("t").isNotNull())
         # Null-safe gateway key usable in equi-joins and partitioning.
         .withColumn("_gk", F.coalesce(F.col(key), F.lit("")))
         .withColumn("_gn", F.col(key).isNull())
-        .withColumn("_bucket", F.floor(sec / F.lit(bucket_seconds)).cast("long"))
+        .withColumn("_sec", epoch_seconds(F.col("t")))
+        .withColumn("_hour", F.floor(F.col("_sec") / F.lit(bucket_seconds)).cast("long"))
     )
-    gw = ["_gk", "_gn"]
+    hot = (
+        parsed.groupBy("_gk", "_gn", "_hour")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(
+            "_gk", "_gn", "_hour",
+            F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(SUB_BUCKETS)).cast("long").alias("_parts"),
+        )
+    )
+    split = parsed.join(F.broadcast(hot), on=["_gk", "_gn", "_hour"], how="left")
+    offset = F.col("_sec") - F.col("_hour") * F.lit(bucket_seconds)
+    part = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(bucket_seconds)), F.lit(0)).cast("long")
+    return split.withColumn("_bucket", F.col("_hour") * F.lit(SUB_BUCKETS) + part).drop("_hour", "_parts", "_sec")
+
+
+def collapse_copies(rows: DataFrame, key: str = "em_id") -> DataFrame:
+    """One row per distinct message with its number of exact copies.
+
+    Copies share gateway, type, time and time text; they collapse with
+    map-side partial aggregation, so a flood of copies never reaches one task.
+    """
+    return rows.groupBy("_gk", "_gn", "_bucket", key, "message_type", "t", "_text").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+
+
+def annotate_distinct(
+    rows: DataFrame, key: str = "em_id", history: DataFrame | None = None
+) -> DataFrame:
+    """Gap annotations of distinct messages (see :func:`heartbeat_gaps`), with ``_copies``.
 
+    ``rows`` are :func:`bucketed_messages`.  The carry-in summary is a
+    partial aggregate of the rows themselves; the distinct messages feed
+    only the windows.
+    """
+    gw = ["_gk", "_gn"]
+    distinct = collapse_copies(rows, key)
     # Per (gateway, type, bucket) bounds, partially aggregated before shuffling.
     summary = rows.groupBy(*gw, "message_type", "_bucket").agg(
         F.min("t").alias("_min_t"), F.max("t").alias("_max_t")
@@ -170,23 +198,22 @@ def heartbeat_gaps(
         ).alias("_series"),
     )
 
-    # Exact copies tie on (t, message_type); one row id orders them the same
-    # way in both windows, so each copy's series and gateway gaps pair up.
-    # The join must keep the raw rows partitioned by (gateway, bucket) so the
+    # The join must keep the messages partitioned by (gateway, bucket) so the
     # windows below need no further exchange and no task holds a whole
     # gateway; a broadcast of either side would hand the rows the other
     # side's partitioning, so a sort-merge join is requested.
-    joined = rows.withColumn("_row", F.monotonically_increasing_id()).join(
-        carry.hint("shuffle_merge"), on=[*gw, "_bucket"], how="inner"
-    )
-    in_gateway = Window.partitionBy(*gw, "_bucket").orderBy("t", "message_type", "_row")
-    in_series = Window.partitionBy(*gw, "_bucket", "message_type").orderBy("t", "_row")
+    joined = distinct.join(carry.hint("shuffle_merge"), on=[*gw, "_bucket"], how="inner")
+    # Distinct messages of one instant and type differ only in their time
+    # text; ordering by it makes both windows break ties the same way.
+    in_gateway = Window.partitionBy(*gw, "_bucket").orderBy("t", "message_type", "_text")
+    in_series = Window.partitionBy(*gw, "_bucket", "message_type").orderBy("t", "_text")
     own = F.element_at(F.col("_series"), F.struct("message_type"))
     annotated = joined.select(
         "message_type",
         key,
         "t",
         "_text",
+        "_copies",
         F.lag("t").over(in_gateway).alias("_gw_lag_t"),
         F.lag("message_type").over(in_gateway).alias("_gw_lag_type"),
         F.lag("t").over(in_series).alias("_se_lag_t"),
@@ -209,30 +236,78 @@ def heartbeat_gaps(
         F.col("_gw_last").alias("latest_timestamp"),
         F.col("_own._series_first").alias("earliest_selfhb_timestamp"),
         prev_gw_t.alias("_prev_gw_t"),
+        "_copies",
     ).select(
-        "message_type",
-        key,
-        "timestamp",
-        "eventdate",
-        "eventhour",
-        "lag_timestamp",
-        "lag_message_type",
-        "latest_selfhb_timestamp",
-        "latest_timestamp",
-        "earliest_selfhb_timestamp",
-        (epoch_seconds(F.col("timestamp")) - epoch_seconds(F.col("lag_timestamp"))).alias(
-            "self_hb_diff"
-        ),
-        (epoch_seconds(F.col("timestamp")) - epoch_seconds(F.col("_prev_gw_t"))).alias(
-            "any_hb_diff"
-        ),
+        *_columns(key)[:10],
+        (epoch_seconds(F.col("timestamp")) - epoch_seconds(F.col("lag_timestamp"))).alias("self_hb_diff"),
+        (epoch_seconds(F.col("timestamp")) - epoch_seconds(F.col("_prev_gw_t"))).alias("any_hb_diff"),
         (
-            epoch_seconds(F.col("latest_timestamp"))
-            - epoch_seconds(F.col("latest_selfhb_timestamp"))
+            epoch_seconds(F.col("latest_timestamp")) - epoch_seconds(F.col("latest_selfhb_timestamp"))
         ).alias("disconnect_hb_diff"),
+        "_copies",
     )
 
 
+GAP_COLUMNS = [
+    "message_type", "em_id", "timestamp", "eventdate", "eventhour", "lag_timestamp", "lag_message_type",
+    "latest_selfhb_timestamp", "latest_timestamp", "earliest_selfhb_timestamp",
+    "self_hb_diff", "any_hb_diff", "disconnect_hb_diff",
+]
+
+
+def _columns(key: str) -> list[str]:
+    return [key if c == "em_id" else c for c in GAP_COLUMNS]
+
+
+def expand_copies(annotated: DataFrame, key: str = "em_id", only=None) -> DataFrame:
+    """One row per original message: the first copy as annotated, later copies right after it.
+
+    Copy k > 1 follows copy k - 1 at the same instant, so its previous beat
+    is that copy: both gaps are 0.  ``only`` restricts which later copies
+    are produced (all by default).  One generator pass, no second read of
+    the annotated rows.
+    """
+    copies = F.col("_copies").cast("int")
+    if only is not None:
+        copies = F.when(only, copies).otherwise(F.lit(1))
+    later = F.col("_copy") > 1
+    rows = annotated.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    zero = F.lit(0).cast("long")
+    replaced = {
+        "lag_timestamp": F.when(later, F.col("timestamp")).otherwise(F.col("lag_timestamp")),
+        "lag_message_type": F.when(later, F.col("message_type")).otherwise(F.col("lag_message_type")),
+        "self_hb_diff": F.when(later, zero).otherwise(F.col("self_hb_diff")),
+        "any_hb_diff": F.when(later, zero).otherwise(F.col("any_hb_diff")),
+    }
+    return rows.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in _columns(key)])
+
+
+def heartbeat_gaps(
+    messages: DataFrame,
+    key: str = "em_id",
+    bucket_seconds: int = GAP_BUCKET_SECONDS,
+    history: DataFrame | None = None,
+    hot_rows: int = HOT_BUCKET_ROWS,
+) -> DataFrame:
+    """Annotate every message with its previous beats, series bounds and gaps.
+
+    Input columns ``message_type``, ``key`` and ``timestamp`` (text).  Rows
+    whose time does not parse are dropped; a NULL key is one gateway.  A
+    series is one gateway and message type; a gateway's rows are ordered by
+    time, then message type.  Output (``key`` keeps its name):
+    ``message_type, key, timestamp, eventdate, eventhour, lag_timestamp,
+    lag_message_type, latest_selfhb_timestamp, latest_timestamp,
+    earliest_selfhb_timestamp, self_hb_diff, any_hb_diff, disconnect_hb_diff``.
+
+    ``history`` optionally summarises earlier messages of the same series
+    (``key, message_type, first_t, last_t``, all earlier than the new rows);
+    it enters the carry-in as one extra bucket, so the new rows are
+    annotated as if the earlier messages were present.
+    """
+    rows = bucketed_messages(messages, key, bucket_seconds, hot_rows)
+    return expand_copies(annotate_distinct(rows, key, history), key)
+
+
 PERIOD_COLUMNS = [
     "message_type",
     "em_id",
@@ -291,9 +366,18 @@ def disconnect_periods(
     threshold: int = OUTAGE_SECONDS,
     key: str = "em_id",
     bucket_seconds: int = GAP_BUCKET_SECONDS,
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Silences longer than ``threshold`` seconds in each gateway's series."""
-    return periods_from_gaps(heartbeat_gaps(messages, key, bucket_seconds), threshold, key)
+    """Silences longer than ``threshold`` seconds in each gateway's series.
+
+    Later copies of a message have zero gaps, so they are outage rows only
+    when they are tails; only those copies are expanded.
+    """
+    annotated = annotate_distinct(bucketed_messages(messages, key, bucket_seconds, hot_rows), key)
+    tails = (F.col("timestamp") == F.col("latest_selfhb_timestamp")) & (
+        F.col("disconnect_hb_diff") > F.lit(threshold)
+    )
+    return periods_from_gaps(expand_copies(annotated, key, only=tails), threshold, key)
 
 
 def outage_seconds_daily(periods: DataFrame) -> DataFrame:

@@ -110,6 +110,13 @@ def test_control_limits_example(spark):
     assert got["2"].stdev_cook_durn is None and got["2"].UCL is None
 
 
+def naive(v):
+    """Timestamps as naive UTC, for comparing Spark and model rows."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def brute_force_gaps(rows):
     """Plain-Python model: sort each gateway by (t, type, arrival); lags within series and gateway."""
     parsed = [(i, m, g, dt.datetime.fromisoformat(t.replace("Z", "+00:00"))) for i, (m, g, t) in enumerate(rows)]
@@ -140,8 +147,8 @@ def brute_force_gaps(rows):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600])
-def test_gaps_match_brute_force(spark, bucket_seconds):
+@pytest.mark.parametrize("bucket_seconds,hot_rows", [(1, 2_000_000), (60, 2_000_000), (3600, 2_000_000), (3600, 3), (86400, 1)])
+def test_gaps_match_brute_force(spark, bucket_seconds, hot_rows):
     rnd = random.Random(7)
     rows = []
     for _ in range(400):
@@ -150,7 +157,7 @@ def test_gaps_match_brute_force(spark, bucket_seconds):
         sec = rnd.choice([0, 1, 5, 300, 301, 7200]) + rnd.randrange(0, 20000) // 7 * 7
         rows.append((m, g, iso(sec + rnd.choice([0, 0.25, 0.9]))))
     rows += rows[:30]  # exact copies
-    got = outages.heartbeat_gaps(spark.createDataFrame(rows, MSG), bucket_seconds=bucket_seconds)
+    got = outages.heartbeat_gaps(spark.createDataFrame(rows, MSG), bucket_seconds=bucket_seconds, hot_rows=hot_rows)
     cols = ["message_type", "em_id", "timestamp", "lag_timestamp", "lag_message_type", "latest_selfhb_timestamp",
             "latest_timestamp", "earliest_selfhb_timestamp", "self_hb_diff", "any_hb_diff", "disconnect_hb_diff"]
 
@@ -164,6 +171,21 @@ def test_gaps_match_brute_force(spark, bucket_seconds):
     assert spark_rows == model
 
 
+def test_periods_expand_only_tail_copies(spark):
+    # A flood of copies of one late beat, plus copies of an ordinary beat.
+    rows = [("edge_heartbeat", "g", iso(s)) for s in range(0, 1001, 50)]
+    rows += [("device_status", "g", iso(100))] * 50 + [("device_status", "g", iso(0))] * 3
+    df = spark.createDataFrame(rows, MSG)
+    periods = outages.disconnect_periods(df, threshold=100).collect()
+    assert len([r for r in periods if r.message_type == "device_status"]) == 50
+    gaps = outages.heartbeat_gaps(df, hot_rows=2)
+    assert gaps.count() == len(rows)
+    model = sorted(repr(tuple(naive(v) for v in r)) for r in brute_force_gaps(rows))
+    assert sorted(map(repr, (tuple(naive(v) for v in r) for r in gaps.select(
+        "message_type", "em_id", "timestamp", "lag_timestamp", "lag_message_type", "latest_selfhb_timestamp",
+        "latest_timestamp", "earliest_selfhb_timestamp", "self_hb_diff", "any_hb_diff", "disconnect_hb_diff").collect()))) == model
+
+
 def test_gaps_independent_of_partitioning(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["edge_heartbeat", "device_status"]), rnd.choice(["a", "b", "c"]), iso(rnd.randrange(0, 90000)))
