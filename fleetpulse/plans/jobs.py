@@ -302,7 +302,14 @@ def write_by_gateway(messages: DataFrame, out: str) -> None:
 
 
 def read_by_gateway(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_back(spark, out, BY_GATEWAY_SCHEMA).select(*HEARTBEAT_COLUMNS, "emid")
+    """The per-gateway layout read back, ids exactly as written.
+
+    Folder names cannot tell an empty id from NULL, so ``em_id`` is taken
+    from the ``emid`` copy inside the files; the folder value only prunes.
+    """
+    return sinks.read_back(spark, out, BY_GATEWAY_SCHEMA).select(
+        *[F.col("emid").alias("em_id") if c == "em_id" else F.col(c) for c in HEARTBEAT_COLUMNS], "emid"
+    )
 
 
 def read_cohort_partitions(spark: SparkSession, out: str, cohort: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def test_late_merge_again_changes_nothing(spark, sf001, scratch):
 
 def test_partition_by_gateway_keeps_ids_as_text(spark, scratch):
     # Made-up ids for the test: case, trailing space and digits-only must stay distinct text.
-    ids = ["gw 0000012", "GW 0000012", "gw 0000012 ", "007", None]
+    ids = ["gw 0000012", "GW 0000012", "gw 0000012 ", "007", "", None]
     rows = [("edge_heartbeat", i, None, "2025-10-15T08:00:00Z", None, "2025/10/15/08") for i in ids]
     jobs.write_by_gateway(spark.createDataFrame(rows, HB_DDL), scratch)
     back = jobs.read_by_gateway(spark, scratch)
