@@ -18,7 +18,6 @@ files it replaces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession

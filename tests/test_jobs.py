@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +134,9 @@ def test_partition_by_gateway_keeps_ids_as_text(spark, scratch):
 
 def test_reports_equal_their_parts(spark, sf001, scratch):
     stacked = ovens.cook_start_report(spark, sf001, out=os.path.join(scratch, "cook"))
+    named = ovens.read_reports(spark, os.path.join(scratch, "cook"), ovens.COOK_REPORT_SCHEMA)
+    assert sorted(named) == sorted(ovens.m.COOK_REPORTS)
+    assert named["heater_temp_daily"].count() == ovens.cook_limits(spark, sf001, "heater_temp_daily").count()
     con = duck(sf001)
     for name in ("cook_duration_daily", "heater_temp_by_device", "cook_duration_by_quantity"):
         part = ovens.cook_limits(spark, sf001, name)

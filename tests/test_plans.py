@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.operators import cohorts, fleet, heartbeats as hb, machines, outages
 from fleetpulse.plans import jobs

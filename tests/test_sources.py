@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from fleetpulse.operators import capture as cap
 from fleetpulse.sources.capture import read_capture_avro

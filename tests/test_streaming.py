@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from fleetpulse.sources.schemas import ENVELOPE_SCHEMA, HEARTBEAT_SCHEMA, MACHINE_EVENT_SCHEMA
 from fleetpulse.streaming import capture as capture_stream
