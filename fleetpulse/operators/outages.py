@@ -98,46 +98,40 @@ def bucketed_messages(
     bucket_seconds: int = GAP_BUCKET_SECONDS,
     hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Parsed messages, each assigned to a (gateway, time bucket).
-
-    A (gateway, bucket) holding more than ``hot_rows`` rows is split into
-    equal time slices.  The hot list comes from a partially aggregated count
-    and has at most (rows / ``hot_rows``) entries, which bounds its broadcast.
+    """Distinct parsed messages with their copy counts, each assigned a (gateway, time bucket).
+
+    Exact copies (same gateway, type, time and time text) collapse with
+    map-side partial aggregation into one row with ``_copies``, so a flood of
+    copies never reaches one task.  A (gateway, bucket) holding more than
+    ``hot_rows`` messages is then split into equal time slices; the hot list
+    has at most (rows / ``hot_rows``) entries, which bounds its broadcast.
+    Every later step reads the same collapsed rows, so Spark shuffles them
+    once and reuses that shuffle.
     """
     t = parse_instant("timestamp")
-    parsed = (
+    distinct = (
         messages.select("message_type", key, F.col("timestamp").alias("_text"), t.alias("t"))
         .where(F.col("t").isNotNull())
         # Null-safe gateway key usable in equi-joins and partitioning.
         .withColumn("_gk", F.coalesce(F.col(key), F.lit("")))
         .withColumn("_gn", F.col(key).isNull())
-        .withColumn("_sec", epoch_seconds(F.col("t")))
-        .withColumn("_hour", F.floor(F.col("_sec") / F.lit(bucket_seconds)).cast("long"))
+        .withColumn("_hour", F.floor(epoch_seconds(F.col("t")) / F.lit(bucket_seconds)).cast("long"))
+        .groupBy("_gk", "_gn", "_hour", key, "message_type", "t", "_text")
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
     hot = (
-        parsed.groupBy("_gk", "_gn", "_hour")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        distinct.groupBy("_gk", "_gn", "_hour")
+        .agg(F.sum("_copies").alias("_n"))
         .where(F.col("_n") > hot_rows)
         .select(
             "_gk", "_gn", "_hour",
             F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(SUB_BUCKETS)).cast("long").alias("_parts"),
         )
     )
-    split = parsed.join(F.broadcast(hot), on=["_gk", "_gn", "_hour"], how="left")
-    offset = F.col("_sec") - F.col("_hour") * F.lit(bucket_seconds)
+    split = distinct.join(F.broadcast(hot), on=["_gk", "_gn", "_hour"], how="left")
+    offset = epoch_seconds(F.col("t")) - F.col("_hour") * F.lit(bucket_seconds)
     part = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(bucket_seconds)), F.lit(0)).cast("long")
-    return split.withColumn("_bucket", F.col("_hour") * F.lit(SUB_BUCKETS) + part).drop("_hour", "_parts", "_sec")
-
-
-def collapse_copies(rows: DataFrame, key: str = "em_id") -> DataFrame:
-    """One row per distinct message with its number of exact copies.
-
-    Copies share gateway, type, time and time text; they collapse with
-    map-side partial aggregation, so a flood of copies never reaches one task.
-    """
-    return rows.groupBy("_gk", "_gn", "_bucket", key, "message_type", "t", "_text").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    return split.withColumn("_bucket", F.col("_hour") * F.lit(SUB_BUCKETS) + part).drop("_hour", "_parts")
 
 
 def annotate_distinct(
@@ -145,15 +139,19 @@ def annotate_distinct(
 ) -> DataFrame:
     """Gap annotations of distinct messages (see :func:`heartbeat_gaps`), with ``_copies``.
 
-    ``rows`` are :func:`bucketed_messages`.  The carry-in summary is a
-    partial aggregate of the rows themselves; the distinct messages feed
-    only the windows.
+    ``rows`` are :func:`bucketed_messages`.
     """
     gw = ["_gk", "_gn"]
-    distinct = collapse_copies(rows, key)
-    # Per (gateway, type, bucket) bounds, partially aggregated before shuffling.
-    summary = rows.groupBy(*gw, "message_type", "_bucket").agg(
-        F.min("t").alias("_min_t"), F.max("t").alias("_max_t")
+    distinct = rows
+    # Per (gateway, type, bucket) bounds from the collapsed messages.  The
+    # summary also totals the copies (every bucket holds at least one), so it
+    # reads the same collapsed columns as the windows and Spark reuses one
+    # collapse shuffle for both.
+    summary = (
+        distinct.groupBy(*gw, "message_type", "_bucket")
+        .agg(F.min("t").alias("_min_t"), F.max("t").alias("_max_t"), F.sum("_copies").alias("_rows"))
+        .where(F.col("_rows") > 0)
+        .drop("_rows")
     )
     if history is not None:
         summary = summary.unionByName(
