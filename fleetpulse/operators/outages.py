@@ -385,3 +385,22 @@ def outage_seconds_daily(periods: DataFrame) -> DataFrame:
         F.coalesce(F.sum("self_hb_diff"), F.lit(0)).cast("long").alias("outage_seconds"),
         F.max("self_hb_diff").alias("longest_seconds"),
     )
+
+
+def gateway_outage_summary(periods: DataFrame) -> DataFrame:
+    """Per gateway and month, outages of the gateway's own heartbeat series.
+
+    ``month`` is 'yyyy-MM' of the period start (NULL for a period without
+    one); outage_seconds totals and longest_seconds is the longest of the
+    period lengths.
+    """
+    return (
+        periods.where(F.col("message_type") == F.lit("edge_heartbeat"))
+        .withColumn("month", F.substring("eventdate", 1, 7))
+        .groupBy("em_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("outages"),
+            F.coalesce(F.sum("self_hb_diff"), F.lit(0)).cast("long").alias("outage_seconds"),
+            F.max("self_hb_diff").alias("longest_seconds"),
+        )
+    )

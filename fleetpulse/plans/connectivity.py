@@ -100,6 +100,11 @@ def outage_seconds_daily(spark: SparkSession, root: str) -> DataFrame:
     return outages.outage_seconds_daily(outages.disconnect_periods(_beats(spark, root)))
 
 
+def gateway_outage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly outage count, total and longest outage of each gateway's own beats."""
+    return outages.gateway_outage_summary(outages.disconnect_periods(_beats(spark, root)))
+
+
 def device_type_cohort(spark: SparkSession, root: str, prefix: str = cohorts.DEFAULT_PREFIX) -> DataFrame:
     """Gateways hosting a device of the given id prefix."""
     return cohorts.device_type_cohort(hb.device_heartbeats(_beats(spark, root)), prefix)
