@@ -5,17 +5,15 @@ Two conventions hold throughout the library:
 * Event times are interpreted in UTC.  Entry points call :func:`use_utc` so
   that parsed timestamps and their calendar dates do not depend on the
   machine's zone.
-* Jobs that need scratch space or lineage cuts use the shared folder named
-  by ``spark.checkpoint.dir``.  On a cluster that setting must point at
-  shared storage; only a ``local`` master gets a private fallback folder.
+* Jobs that need scratch space or lineage cuts use the folder named by
+  ``spark.checkpoint.dir``, which every executor must be able to reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -24,39 +22,37 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only where none is set.
+    """The shared folder named by ``spark.checkpoint.dir``; an error where it is unset.
 
-    The cluster names its shared folder in ``spark.checkpoint.dir``.  When it
-    is unset and the master is local (tests, notebooks), a fresh private
-    folder is created and registered; on a cluster an unset value is an
-    error, because a machine-local folder would not survive executor loss.
+    There is no fallback: a machine-local folder would not survive the loss
+    of an executor.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
     current = sc.getCheckpointDir()
-    if current:
-        return configured or current
-    if configured:
+    if not (configured or current):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+    if not current:
         sc.setCheckpointDir(configured)
-        return configured
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running fleetpulse jobs on a cluster"
-        )
-    folder = tempfile.mkdtemp(prefix="fleetpulse-ckpt-")
-    sc.setCheckpointDir(folder)
-    return folder
+    return configured or current
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return the written table.
+
+    Cuts the lineage, so a lost executor costs only the tasks it was running,
+    and gives the planner the table's true size for its choice of joins.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

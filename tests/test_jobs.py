@@ -225,3 +225,12 @@ def test_gateway_groups_follow_chains(spark):
     df = spark.createDataFrame(rows, "device_id string, em_id string, eventtime string")
     got = {r.em_id: (r.group_id, r.group_size) for r in gateway_groups(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "x": ("x", 2), "y": ("x", 2)}
+
+
+def test_long_chain_of_gateways_is_one_group(spark):
+    from fleetpulse.operators.graph import gateway_groups
+
+    rows = [(f"d{i}", g) for i in range(999) for g in (f"g{i:04}", f"g{i + 1:04}")]
+    got = gateway_groups(spark.createDataFrame(rows, "device_id string, em_id string")).collect()
+    assert len(got) == 1000
+    assert {(r.group_id, r.group_size) for r in got} == {("g0000", 1000)}
