@@ -80,15 +80,17 @@ def hash_words(texts: Sequence[str | None]) -> Words:
     return Words(hashes, first)
 
 
-def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One hash for each run of ``size`` successive words; empty if there are fewer words."""
+def running_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` successive words; empty if there are fewer words.
+
+    Each hash follows from running sums (Karp-Rabin), so the cost does not
+    depend on ``size``.
+    """
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out = out * np.uint64(_BASE) + hashes[k : k + n]
-    return mix(out)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _power_table(_BASE, len(hashes)))))
+    return mix((sums[size:] - sums[:n]) * _power_table(_INVERSE, n))
 
 
 def chunks(texts: Sequence[str | None]) -> Iterator[slice]:
