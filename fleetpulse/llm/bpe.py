@@ -34,7 +34,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Coarser pieces, which always end where a word ends; most are one word, and they are quick to find.
 PIECE_PATTERN = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 #: Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -180,16 +180,29 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
     return texts(ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ``trip``: the ``ids`` of ``text`` and the text ``decoded`` from them, made by one worker in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared.value)
+        gc.disable()  # as in encode
+        for texts in batches:
+            ids = [i for part in chunks(texts) for i in codec.encode(texts.iloc[part])]
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
+
+    return docs.withColumn("trip", trip("text"))
+
+
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and checksums of each document's ids and of the text decoded from them."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    ids = F.col("token_ids")
-    encoded = encode(docs.select("doc_id", "text"), vocabulary)
-    return encoded.withColumn("decoded", decode(ids, docs.sparkSession, vocabulary)).select(
+    trips = round_trip(docs.select("doc_id", "text"), read_vocabulary(tokenizer_dir))
+    return trips.select(
         "doc_id",
-        (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -34,4 +34,8 @@ def test_document_digests(spark, library, tokenizer_dir):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
+    vocabulary = bpe.read_vocabulary(tokenizer_dir)
+    encoded = bpe.encode(docs, vocabulary)
+    decoded = encoded.select("text", bpe.decode(encoded.token_ids, spark, vocabulary).alias("decoded")).collect()
+    assert all(r.decoded == (r.text or "") for r in decoded)
     assert bpe.token_digests(docs.limit(0), tokenizer_dir).count() == 0
