@@ -389,15 +389,18 @@ def outage_seconds_daily(periods: DataFrame) -> DataFrame:
     )
 
 
-def gateway_outage_summary(periods: DataFrame) -> DataFrame:
+def gateway_outage_summary(periods: DataFrame, threshold: int = OUTAGE_SECONDS) -> DataFrame:
     """Per gateway and month, outages of the gateway's own heartbeat series.
 
-    ``month`` is 'yyyy-MM' of the period start (NULL for a period without
-    one); outage_seconds totals and longest_seconds is the longest of the
-    period lengths.
+    ``month`` is 'yyyy-MM' of the period start; outage_seconds totals and
+    longest_seconds is the longest of the period lengths.  Periods that
+    repeated beats give several times count once, and periods of other
+    traffic, in which the gateway's own series has no long gap, do not count.
     """
     return (
-        periods.where(F.col("message_type") == F.lit("edge_heartbeat"))
+        periods.where((F.col("message_type") == F.lit("edge_heartbeat")) & (F.col("self_hb_diff") > threshold))
+        .select("em_id", "eventdate", "from_timestamp", "to_timestamp", "self_hb_diff")
+        .distinct()
         .withColumn("month", F.substring("eventdate", 1, 7))
         .groupBy("em_id", "month")
         .agg(

@@ -39,7 +39,7 @@ from fleetpulse.functions.time import (
     utc_date_text,
 )
 from fleetpulse.operators import heartbeats as hb
-from fleetpulse.session import checkpoint_root, use_utc, work_dir
+from fleetpulse.session import checkpoint_root, exists, use_utc, work_dir
 from fleetpulse.sources import tables
 
 CLEAN_SCHEMA = StructType(
@@ -63,12 +63,9 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 # ---------------------------------------------------------------- clean load

@@ -234,3 +234,24 @@ def test_long_chain_of_gateways_is_one_group(spark):
     got = gateway_groups(spark.createDataFrame(rows, "device_id string, em_id string")).collect()
     assert len(got) == 1000
     assert {(r.group_id, r.group_size) for r in got} == {("g0000", 1000)}
+
+
+def test_hours_without_records_are_picked_up_later(spark, sf001, scratch):
+    envelopes = tables.capture_records(spark, sf001)
+    hour = envelopes.groupBy("blob_hour").count().orderBy(F.desc("count")).first().blob_hour
+    out = os.path.join(scratch, "late")
+    assert ingest.resumable_backfill(envelopes.where(F.col("blob_hour") != hour), out, [hour])
+    assert ingest.read_hours(spark, out).count() == 0
+    assert ingest.resumable_backfill(envelopes, out, [hour])
+    assert ingest.read_hours(spark, out).count() > 0
+
+
+def test_repeated_last_beats_are_one_outage(spark):
+    from fleetpulse.operators import outages
+
+    # Made-up beats: the gateway's own series ends, repeated, while a device goes on.
+    rows = [("edge_heartbeat", "g", "2025-10-01T00:00:00Z")] * 3 + [
+        ("device_heartbeat", "g", f"2025-10-01T{h:02}:00:00Z") for h in range(0, 20, 4)]
+    beats = spark.createDataFrame(rows, "message_type string, em_id string, timestamp string")
+    got = outages.gateway_outage_summary(outages.disconnect_periods(beats)).collect()
+    assert [(r.outages, r.outage_seconds) for r in got] == [(1, 16 * 3600)]
