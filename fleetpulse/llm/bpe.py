@@ -34,7 +34,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Coarser pieces, which always end where a word ends; most are one word, and they are quick to find.
 PIECE_PATTERN = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 #: Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -122,8 +122,9 @@ class Codec:
                 pieces += [*PIECE_PATTERN.findall(text, start, m.start()), m.group()]
                 start = m.end()
             split.append(pieces + PIECE_PATTERN.findall(text or "", start))
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
+        for remembered in (self._known, self._joins):
+            if len(remembered) > REMEMBERED_PIECES:
+                remembered.clear()
         known = self._known
         new = {p for pieces in split for p in pieces if p not in known}
         words = {p: [p] if p in self.special or p.lstrip(" ").isalpha() else WORD_PATTERN.findall(p) for p in new}
@@ -137,7 +138,16 @@ class Codec:
         return b"".join([self.texts[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+def _encode_batch(codec: Codec, texts: pd.Series) -> list[bytes]:
+    """Encode without garbage collections, which would scan the codec's growing tables again and again."""
+    gc.disable()
+    try:
+        return [i for part in chunks(texts) for i in codec.encode(texts.iloc[part])]
+    finally:
+        gc.enable()
+
+
+@lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
     return Codec(definition)
 
@@ -160,9 +170,8 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared.value)
-        gc.disable()  # the codec only adds to large tables without cycles, which collections would scan again and again
         for texts in batches:
-            yield pd.Series([i for part in chunks(texts) for i in codec.encode(texts.iloc[part])], dtype=object)
+            yield pd.Series(_encode_batch(codec, texts), dtype=object)
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
@@ -187,9 +196,8 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     @F.pandas_udf("ids binary, decoded string")
     def trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
-        gc.disable()  # as in encode
         for texts in batches:
-            ids = [i for part in chunks(texts) for i in codec.encode(texts.iloc[part])]
+            ids = _encode_batch(codec, texts)
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
     return docs.withColumn("trip", trip("text"))
