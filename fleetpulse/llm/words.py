@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes of text hashed together; one longer text forms a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
