@@ -17,6 +17,10 @@ a large share of all rows, so the work is split by time instead:
    last beat overall;
 3. rows and carry-in join on (gateway, bucket), which is also the window's
    partitioning, so the raw rows shuffle once.
+
+``disconnect_periods`` needs only the few beats that border a long silence.
+A summary with the first and last beat of each series and time bucket finds
+them, and one aggregate over the messages of their buckets adds the rest.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from fleetpulse.functions.time import (
     parse_instant,
     utc_date_text,
 )
+from fleetpulse.session import stored
 
 # Silences longer than eight hours are outages.
 OUTAGE_SECONDS = 28800
@@ -84,12 +89,12 @@ def epoch_seconds(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
-# Bucket number standing for all history before the rows being annotated.
-HISTORY_BUCKET = -(2**62)
 # A (gateway, bucket) with more distinct messages than this is split evenly in time.
 HOT_BUCKET_ROWS = 2_000_000
 # Upper bound on the parts of one split bucket (bucket ids leave room for them).
 SUB_BUCKETS = 1 << 20
+# Copies of one message that are numbered at a time.
+COPY_BLOCK = 10_000
 
 
 def bucketed_messages(
@@ -140,9 +145,7 @@ def collapse_copies(rows: DataFrame, key: str = "em_id") -> DataFrame:
     )
 
 
-def annotate_distinct(
-    rows: DataFrame, key: str = "em_id", history: DataFrame | None = None
-) -> DataFrame:
+def annotate_distinct(rows: DataFrame, key: str = "em_id") -> DataFrame:
     """Gap annotations of distinct messages (see :func:`heartbeat_gaps`), with ``_copies``.
 
     ``rows`` are :func:`bucketed_messages`.  The carry-in summary is a
@@ -155,17 +158,6 @@ def annotate_distinct(
     summary = rows.groupBy(*gw, "message_type", "_bucket").agg(
         F.min("t").alias("_min_t"), F.max("t").alias("_max_t")
     )
-    if history is not None:
-        summary = summary.unionByName(
-            history.select(
-                F.coalesce(F.col(key), F.lit("")).alias("_gk"),
-                F.col(key).isNull().alias("_gn"),
-                "message_type",
-                F.lit(HISTORY_BUCKET).cast("long").alias("_bucket"),
-                F.col("first_t").alias("_min_t"),
-                F.col("last_t").alias("_max_t"),
-            )
-        )
     series = Window.partitionBy(*gw, "message_type")
     gateway = Window.partitionBy(*gw)
     before_bucket = (
@@ -259,19 +251,23 @@ def _columns(key: str) -> list[str]:
     return [key if c == "em_id" else c for c in GAP_COLUMNS]
 
 
-def expand_copies(annotated: DataFrame, key: str = "em_id", only=None) -> DataFrame:
+def expand_copies(annotated: DataFrame, only: Column | None = None) -> DataFrame:
     """One row per original message: the first copy as annotated, later copies right after it.
 
     Copy k > 1 follows copy k - 1 at the same instant, so its previous beat
     is that copy: both gaps are 0.  ``only`` restricts which later copies
-    are produced (all by default).  One generator pass, no second read of
-    the annotated rows.
+    are produced (all by default).  Copies are numbered in blocks, so no
+    array grows with the number of copies.
     """
-    copies = F.col("_copies").cast("int")
-    if only is not None:
-        copies = F.when(only, copies).otherwise(F.lit(1))
+    copies = F.col("_copies") if only is None else F.when(only, F.col("_copies")).otherwise(F.lit(1))
+    size = F.lit(COPY_BLOCK).cast("long")
+    last_block = F.floor((copies - 1) / size).cast("long")
+    rows = annotated.withColumn("_copies", copies.cast("long")).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("long"), last_block))
+    )
+    numbers = F.sequence(F.col("_block") * size + 1, F.least(F.col("_copies"), (F.col("_block") + 1) * size))
+    rows = rows.withColumn("_copy", F.explode(numbers))
     later = F.col("_copy") > 1
-    rows = annotated.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     zero = F.lit(0).cast("long")
     replaced = {
         "lag_timestamp": F.when(later, F.col("timestamp")).otherwise(F.col("lag_timestamp")),
@@ -279,14 +275,15 @@ def expand_copies(annotated: DataFrame, key: str = "em_id", only=None) -> DataFr
         "self_hb_diff": F.when(later, zero).otherwise(F.col("self_hb_diff")),
         "any_hb_diff": F.when(later, zero).otherwise(F.col("any_hb_diff")),
     }
-    return rows.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in _columns(key)])
+    return rows.select(
+        *[replaced[c].alias(c) if c in replaced else F.col(c) for c in annotated.columns if c != "_copies"]
+    )
 
 
 def heartbeat_gaps(
     messages: DataFrame,
     key: str = "em_id",
     bucket_seconds: int = GAP_BUCKET_SECONDS,
-    history: DataFrame | None = None,
     hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Annotate every message with its previous beats, series bounds and gaps.
@@ -298,14 +295,9 @@ def heartbeat_gaps(
     ``message_type, key, timestamp, eventdate, eventhour, lag_timestamp,
     lag_message_type, latest_selfhb_timestamp, latest_timestamp,
     earliest_selfhb_timestamp, self_hb_diff, any_hb_diff, disconnect_hb_diff``.
-
-    ``history`` optionally summarises earlier messages of the same series
-    (``key, message_type, first_t, last_t``, all earlier than the new rows);
-    it enters the carry-in as one extra bucket, so the new rows are
-    annotated as if the earlier messages were present.
     """
     rows = bucketed_messages(messages, key, bucket_seconds, hot_rows)
-    return expand_copies(annotate_distinct(rows, key, history), key)
+    return expand_copies(annotate_distinct(rows, key))
 
 
 PERIOD_COLUMNS = [
@@ -361,23 +353,132 @@ def periods_from_gaps(gaps: DataFrame, threshold: int = OUTAGE_SECONDS, key: str
     )
 
 
-def disconnect_periods(
-    messages: DataFrame,
-    threshold: int = OUTAGE_SECONDS,
-    key: str = "em_id",
-    bucket_seconds: int = GAP_BUCKET_SECONDS,
-    hot_rows: int = HOT_BUCKET_ROWS,
+def span_seconds(threshold: int) -> int:
+    """Width of the time buckets for outage search: the longest part of an hour within the threshold.
+
+    Two beats in one bucket are then never further apart than the threshold.
+    """
+    return next(s for s in range(max(1, min(threshold, GAP_BUCKET_SECONDS)), 0, -1) if GAP_BUCKET_SECONDS % s == 0)
+
+
+def timed_messages(
+    messages: DataFrame, threshold: int = OUTAGE_SECONDS, key: str = "em_id", also: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Silences longer than ``threshold`` seconds in each gateway's series.
+    """Gateway (``_gk``, ``_gn``), type, time ``t`` and bucket of each message whose time parses; ``_n`` is 1.
 
-    Later copies of a message have zero gaps, so they are outage rows only
-    when they are tails; only those copies are expanded.
+    ``also`` names further columns to carry along.
     """
-    annotated = annotate_distinct(bucketed_messages(messages, key, bucket_seconds, hot_rows), key)
-    tails = (F.col("timestamp") == F.col("latest_selfhb_timestamp")) & (
-        F.col("disconnect_hb_diff") > F.lit(threshold)
+    return (
+        messages.select(
+            F.coalesce(F.col(key), F.lit("")).alias("_gk"),
+            F.col(key).isNull().alias("_gn"),
+            "message_type",
+            parse_instant("timestamp").alias("t"),
+            F.lit(1).cast("long").alias("_n"),
+            *[c.alias(name) for name, c in (also or {}).items()],
+        )
+        .where(F.col("t").isNotNull())
+        .withColumn("_bucket", F.floor(epoch_seconds(F.col("t")) / F.lit(span_seconds(threshold))).cast("long"))
     )
-    return periods_from_gaps(expand_copies(annotated, key, only=tails), threshold, key)
+
+
+def series_spans(timed: DataFrame, *also: str) -> DataFrame:
+    """First and last beat of every series in every bucket (aggregated before it is shuffled)."""
+    return timed.groupBy("_gk", "_gn", "message_type", "_bucket", *also).agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t")
+    )
+
+
+def outage_points(spans: DataFrame, threshold: int = OUTAGE_SECONDS, open_ends: bool = False) -> DataFrame:
+    """The beats (``at``) that may border an outage, from :func:`series_spans` alone.
+
+    These are the first beat of a series in a bucket after a long silence of
+    the series or the gateway, and the last beat of a series that its gateway
+    outlives.  With ``open_ends`` the spans are part of a longer history: what
+    lies outside is unknown, so beats at their ends count as well.
+    """
+    gateway = Window.partitionBy("_gk", "_gn")
+    series = Window.partitionBy("_gk", "_gn", "message_type")
+    before = gateway.orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    known = spans.select(
+        "_gk", "_gn", "message_type", "_bucket", "first_t", "last_t",
+        F.lag("last_t").over(series.orderBy("_bucket")).alias("prev_own"),
+        F.max(F.struct(F.col("last_t").alias("t"), F.col("message_type").alias("type"))).over(before).alias("prev_any"),
+        F.min("first_t").over(series).alias("series_first"),
+        F.max("last_t").over(series).alias("series_last"),
+        F.max("last_t").over(gateway).alias("gateway_last"),
+    )
+
+    def silent(since: Column, until: Column) -> Column:
+        return F.coalesce(epoch_seconds(until) - epoch_seconds(since) > F.lit(threshold), F.lit(open_ends))
+
+    head = silent(F.col("prev_own"), F.col("first_t")) | silent(F.col("prev_any.t"), F.col("first_t"))
+    outlived = F.lit(open_ends) | silent(F.col("last_t"), F.col("gateway_last"))
+    tail = (F.col("last_t") == F.col("series_last")) & outlived
+    points = F.array(F.when(head, F.col("first_t")), F.when(tail, F.col("last_t")))
+    return known.withColumn("at", F.explode(F.array_distinct(F.array_compact(points)))).drop("first_t", "last_t")
+
+
+def inspect_points(timed: DataFrame, points: DataFrame, *also: str) -> DataFrame:
+    """Copies of each point and the beats before it in its bucket (``near_own``, ``near_any``).
+
+    Only messages in the buckets of points pass the join, and they are
+    aggregated at once: no gateway's messages are sorted in one task.
+    """
+    here = points.select("_gk", "_gn", "_bucket", F.col("message_type").alias("_type"), "at")
+    beat = F.struct(F.col("t").alias("t"), F.col("message_type").alias("type"))
+    point = F.struct(F.col("at").alias("t"), F.col("_type").alias("type"))
+    own = F.col("message_type").eqNullSafe(F.col("_type"))
+    return (
+        timed.join(here, on=["_gk", "_gn", "_bucket"])
+        .groupBy("_gk", "_gn", "_type", "at", *also)
+        .agg(
+            F.sum(F.when(own & (F.col("t") == F.col("at")), F.col("_n"))).alias("_copies"),
+            F.max(F.when(own & (F.col("t") < F.col("at")), F.col("t"))).alias("near_own"),
+            F.max(F.when(beat < point, beat)).alias("near_any"),
+        )
+    )
+
+
+def periods_at_points(
+    points: DataFrame, inspected: DataFrame, threshold: int = OUTAGE_SECONDS, key: str = "em_id"
+) -> DataFrame:
+    """Outage periods from :func:`outage_points` of a whole history and what was found at them."""
+    p, i = points.alias("p"), inspected.alias("i")
+    same = (
+        (F.col("p._gk") == F.col("i._gk")) & (F.col("p._gn") == F.col("i._gn")) & (F.col("p.at") == F.col("i.at"))
+        & F.col("p.message_type").eqNullSafe(F.col("i._type"))
+    )
+    before = F.coalesce("near_any", "prev_any")
+    seconds = lambda since, until: epoch_seconds(until) - epoch_seconds(since)
+    rows = p.join(i, same).select(
+        "message_type",
+        F.when(~F.col("p._gn"), F.col("p._gk")).alias(key),
+        F.col("p.at").alias("timestamp"),
+        F.coalesce("near_own", "prev_own").alias("lag_timestamp"),
+        before["type"].alias("lag_message_type"),
+        F.col("series_last").alias("latest_selfhb_timestamp"),
+        F.col("gateway_last").alias("latest_timestamp"),
+        F.col("series_first").alias("earliest_selfhb_timestamp"),
+        seconds(F.coalesce("near_own", "prev_own"), F.col("p.at")).alias("self_hb_diff"),
+        seconds(before["t"], F.col("p.at")).alias("any_hb_diff"),
+        seconds(F.col("series_last"), F.col("gateway_last")).alias("disconnect_hb_diff"),
+        "_copies",
+    )
+    tails = (F.col("timestamp") == F.col("latest_selfhb_timestamp")) & (F.col("disconnect_hb_diff") > F.lit(threshold))
+    return periods_from_gaps(expand_copies(rows, only=tails), threshold, key)
+
+
+def disconnect_periods(messages: DataFrame, threshold: int = OUTAGE_SECONDS, key: str = "em_id") -> DataFrame:
+    """Silences longer than ``threshold`` seconds in each gateway's series.
+
+    A summary of each series by time bucket shows which beats can border an
+    outage; the messages are read once more for what lies around those only.
+    The points are written first, so that the join knows their true size.
+    """
+    timed = timed_messages(messages, threshold, key)
+    points = stored(outage_points(series_spans(timed), threshold), "outage-points")
+    return periods_at_points(points, inspect_points(timed, points), threshold, key)
 
 
 def outage_seconds_daily(periods: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 These jobs keep tables current without recomputing history:
 
 * :func:`heartbeat_clean_load` de-duplicates raw heartbeats into a clean
-  table partitioned by event date and quarantines unusable rows.  A ledger
-  of loaded storage hours makes loading the same folders again a no-op.
+  table partitioned by event date and quarantines unusable rows.  Copies are
+  kept per storage hour, so hours can be loaded again while they still fill.
 * :func:`presence_late_merge` folds rows filed under another day's folders
   into stored daily presence and mapping tables, rewriting only the
   affected days.
-* :func:`outage_periods_incremental` maintains outage periods day by day from
-  a small per-series state table.
+* :func:`outage_periods_incremental` keeps what outage periods need per event
+  day, and works out again only the days that new heartbeats touch.
 
 Merges read a stored partition and write it back; the merged rows are first
 checkpointed to the shared checkpoint folder so the write never reads the
@@ -18,11 +18,12 @@ files it replaces.
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DateType,
     LongType,
     StringType,
@@ -39,8 +40,9 @@ from fleetpulse.functions.time import (
     utc_date_text,
 )
 from fleetpulse.operators import heartbeats as hb
-from fleetpulse.session import checkpoint_root, exists, use_utc, work_dir
-from fleetpulse.sources import tables
+from fleetpulse.operators import outages
+from fleetpulse.session import checkpoint_root, exists, stored, use_utc, work_dir
+from fleetpulse.sources import sinks, tables
 
 CLEAN_SCHEMA = StructType(
     [
@@ -55,7 +57,11 @@ CLEAN_SCHEMA = StructType(
     ]
 )
 CLEAN_KEY = ["message_type", "em_id", "device_id", "timestamp"]
-LOADED_SCHEMA = StructType([StructField("blob_hour", StringType())])
+# The stored table also keeps how many copies of a message each storage hour holds.
+HOUR_COPIES = ArrayType(
+    StructType([StructField("blob_hour", StringType()), StructField("hour_copies", LongType())])
+)
+STORED_CLEAN_SCHEMA = StructType([*CLEAN_SCHEMA.fields[:-1], StructField("hours", HOUR_COPIES), CLEAN_SCHEMA.fields[-1]])
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -85,64 +91,64 @@ def classify(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_t", parse_instant("timestamp")).withColumn("reason", quarantine_reason())
 
 
-def clean_messages(raw: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split raw heartbeats into distinct clean messages and quarantined rows.
+def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw heartbeats into clean messages per storage hour and quarantined rows.
 
     Copies of a message share its time text, so rows are grouped first and
     each message's time is parsed once; messages whose time does not parse
     are not clean (their rows are in the quarantine).
     """
-    rows = classify(raw) if classified is None else classified
-    bad = rows.where(F.col("reason").isNotNull()).drop("_t")
+    bad = classify(raw).where(F.col("reason").isNotNull()).drop("_t")
     clean = (
         raw.where(F.col("message_type").isin(hb.EDGE_HEARTBEAT, hb.DEVICE_HEARTBEAT) & F.col("em_id").isNotNull())
-        .groupBy(*CLEAN_KEY)
-        .agg(F.min("blob_hour").alias("first_blob_hour"), F.count(F.lit(1)).alias("copies"))
+        .groupBy(*CLEAN_KEY, "blob_hour")
+        .agg(F.count(F.lit(1)).alias("hour_copies"))
         .withColumn("event_time", parse_instant("timestamp"))
         .where(F.col("event_time").isNotNull())
         .withColumn("eventdate", F.to_date(utc_date_text("event_time")))
-        .select(*CLEAN_KEY, "event_time", "first_blob_hour", "copies", "eventdate")
+        .select(*CLEAN_KEY, "event_time", "eventdate", "blob_hour", "hour_copies")
     )
     return clean, bad
 
 
 def load_clean(raw: DataFrame, out: str) -> None:
-    """Merge the storage hours of ``raw`` not loaded before into the clean table.
+    """Merge whole storage hours into the clean table and the quarantine.
 
-    Only event dates that new rows touch are rewritten; loaded hours are
-    recorded in ``out/loaded_hours`` so the same folders never count twice.
+    Storage hours only gain rows.  Each message keeps its number of copies
+    per hour, and the larger number wins, so an hour can be loaded again, with
+    or without new rows, and a load that was stopped can simply run again.
+    Only event dates that the given hours touch are rewritten.
     """
     spark = raw.sparkSession
     checkpoint_root(spark)
-    loaded = _read_or_empty(spark, f"{out}/loaded_hours", LOADED_SCHEMA)
-    new_rows = raw.join(loaded.distinct(), on="blob_hour", how="left_anti")
-    # Each use reads only the columns it needs (the quarantine keeps whole
-    # rows; the clean aggregate and the hour ledger read a few columns).
-    new_clean, bad = clean_messages(new_rows)
-    new_clean = new_clean.checkpoint()
-    bad.write.mode("append").parquet(f"{out}/quarantine")
-    stored = _read_or_empty(spark, f"{out}/clean", CLEAN_SCHEMA)
-    touched = new_clean.select("eventdate").distinct()
+    clean, bad = clean_messages(raw)
+    clean = clean.checkpoint()
+    sinks.write_dynamic(bad.withColumn("hour", F.col("blob_hour")).hint("rebalance", "hour"), f"{out}/quarantine", ["hour"])
+    before = _read_or_empty(spark, f"{out}/clean", STORED_CLEAN_SCHEMA).join(
+        clean.select("eventdate").distinct(), on="eventdate", how="left_semi"
+    )
+    message = [*CLEAN_KEY, "event_time", "eventdate"]
     merged = (
-        stored.join(touched, on="eventdate", how="left_semi")
-        .unionByName(new_clean)
-        .groupBy(*CLEAN_KEY)
+        before.select(*message, F.inline("hours"))
+        .unionByName(clean)
+        .groupBy(*message, "blob_hour")
+        .agg(F.max("hour_copies").alias("hour_copies"))
+        .groupBy(*message)
         .agg(
-            F.first("event_time").alias("event_time"),
-            F.first("eventdate").alias("eventdate"),
-            F.min("first_blob_hour").alias("first_blob_hour"),
-            F.sum("copies").cast("long").alias("copies"),
+            F.min("blob_hour").alias("first_blob_hour"),
+            F.sum("hour_copies").alias("copies"),
+            F.collect_list(F.struct("blob_hour", "hour_copies")).alias("hours"),
         )
         .checkpoint()
     )
-    (
-        merged.hint("rebalance", "eventdate")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("eventdate")
-        .parquet(f"{out}/clean")
+    sinks.write_dynamic(merged.hint("rebalance", "eventdate"), f"{out}/clean", ["eventdate"])
+
+
+def read_clean(spark: SparkSession, out: str) -> DataFrame:
+    """The clean table: one row per message."""
+    return _read_or_empty(spark, f"{out}/clean", STORED_CLEAN_SCHEMA).select(
+        *CLEAN_KEY, "event_time", "eventdate", "first_blob_hour", "copies"
     )
-    new_rows.select("blob_hour").distinct().write.mode("append").parquet(f"{out}/loaded_hours")
 
 
 def heartbeat_clean_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -150,9 +156,7 @@ def heartbeat_clean_load(spark: SparkSession, root: str, out: str | None = None)
     use_utc(spark)
     out = _out(spark, out, "heartbeat_clean_load")
     load_clean(tables.heartbeats(spark, root), out)
-    return _read_or_empty(spark, f"{out}/clean", CLEAN_SCHEMA).select(
-        *CLEAN_KEY, "event_time", "eventdate", "first_blob_hour", "copies"
-    )
+    return read_clean(spark, out)
 
 
 # ---------------------------------------------------------------- late merge
@@ -268,163 +272,101 @@ def presence_late_merge(spark: SparkSession, root: str, out: str | None = None)
 
 # ---------------------------------------------------------------- incremental outages
 
-CANDIDATE_SCHEMA = StructType(
+GATEWAY_FIELDS = [StructField("_gk", StringType()), StructField("_gn", BooleanType())]
+BEAT = StructType([StructField("t", TimestampType()), StructField("type", StringType())])
+# Distinct beats by event day and by the storage day that they arrived in.
+BEATS_SCHEMA = StructType(
     [
+        *GATEWAY_FIELDS,
         StructField("message_type", StringType()),
-        StructField("em_id", StringType()),
-        StructField("timestamp", TimestampType()),
-        StructField("lag_timestamp", TimestampType()),
-        StructField("lag_message_type", StringType()),
-        StructField("self_hb_diff", LongType()),
-        StructField("any_hb_diff", LongType()),
-        StructField("batch", StringType()),
+        StructField("t", TimestampType()),
+        StructField("_bucket", LongType()),
+        StructField("_n", LongType()),
+        StructField("day", StringType()),
+        StructField("arrived", StringType()),
     ]
 )
-LEDGER_SCHEMA = StructType([StructField("seq", LongType()), StructField("batch", StringType())])
-
-
-def _ledger(spark: SparkSession, out: str) -> list[str]:
-    """Merged batch names in merge order; a batch is recorded after its rows are written."""
-    rows = _read_or_empty(spark, f"{out}/batches", LEDGER_SCHEMA).collect()
-    return [r["batch"] for r in sorted(rows, key=lambda r: r["seq"])]
-
-
-def _candidates(spark: SparkSession, out: str, done: list[str]) -> DataFrame:
-    if not done:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    return spark.read.schema(CANDIDATE_SCHEMA).option("basePath", f"{out}/candidates").parquet(
-        *[f"{out}/candidates/batch={b}" for b in done]
-    )
-
-
-def _series_state(candidates: DataFrame) -> DataFrame:
-    """First and last beat of every series, from the stored candidates.
-
-    Every batch stores each series' first and last beat, so the minimum and
-    maximum over candidates are the series bounds of all merged history.
-    """
-    return candidates.groupBy("em_id", "message_type").agg(
-        F.min("timestamp").alias("first_t"), F.max("timestamp").alias("last_t")
-    )
-
-
-def update_outages(
-    messages: DataFrame, out: str, batch: str, threshold: int | None = None, done: list[str] | None = None
-) -> list[str]:
-    """Merge one batch of newer messages into the stored outage candidates.
-
-    Stored per batch are only *candidate* rows, with the values that depend
-    on earlier beats: a gap above the threshold, or the first or last beat
-    of a series.  Series bounds of the history come from the candidates, so
-    one Spark job annotates the batch against all earlier batches.  Batches
-    must be newer than the stored history; a batch already merged (by name)
-    is skipped, so re-running changes nothing.  Returns the merged batch
-    names.
-    """
-    from fleetpulse.operators import outages
-
-    threshold = outages.OUTAGE_SECONDS if threshold is None else threshold
-    spark = messages.sparkSession
-    done = _ledger(spark, out) if done is None else done
-    if batch in done:
-        return done
-    history = _series_state(_candidates(spark, out, done))
-    gaps = outages.heartbeat_gaps(messages, history=history)
-    T = F.lit(threshold)
-    candidates = gaps.where(
-        F.coalesce(F.col("self_hb_diff") > T, F.lit(False))
-        | F.coalesce(F.col("any_hb_diff") > T, F.lit(False))
-        | (F.col("timestamp") == F.col("latest_selfhb_timestamp"))
-        | (F.col("timestamp") == F.col("earliest_selfhb_timestamp"))
-    ).select(
-        "message_type", "em_id", "timestamp", "lag_timestamp", "lag_message_type",
-        "self_hb_diff", "any_hb_diff",
-    )
-    candidates.write.mode("overwrite").parquet(f"{out}/candidates/batch={batch}")
-    spark.createDataFrame([(len(done) + 1, batch)], LEDGER_SCHEMA).write.mode("append").parquet(f"{out}/batches")
-    return done + [batch]
-
-
-def read_outages(spark: SparkSession, out: str, threshold: int | None = None) -> DataFrame:
-    """The current outage periods from the stored candidates."""
-    from fleetpulse.operators import outages
-
-    threshold = outages.OUTAGE_SECONDS if threshold is None else threshold
-    done = _ledger(spark, out)
-    if not done:
-        return spark.createDataFrame([], StructType(outages_period_fields()))
-    cand = _candidates(spark, out, done)
-    state = _series_state(cand)
-    gw_last = state.groupBy("em_id").agg(F.max("last_t").alias("gw_last"))
-    c, s, g = cand.alias("c"), state.alias("s"), gw_last.alias("g")
-    rows = (
-        c.join(s, F.col("c.em_id").eqNullSafe(F.col("s.em_id"))
-               & (F.col("c.message_type") == F.col("s.message_type")), "inner")
-        .join(g, F.col("c.em_id").eqNullSafe(F.col("g.em_id")), "inner")
-        .select(
-            "c.message_type", "c.em_id", "c.timestamp", "c.lag_timestamp", "c.lag_message_type",
-            F.col("s.last_t").alias("latest_selfhb_timestamp"),
-            F.col("g.gw_last").alias("latest_timestamp"),
-            F.col("s.first_t").alias("earliest_selfhb_timestamp"),
-            "c.self_hb_diff", "c.any_hb_diff",
-            (outages.epoch_seconds(F.col("g.gw_last")) - outages.epoch_seconds(F.col("s.last_t"))).alias(
-                "disconnect_hb_diff"
-            ),
-        )
-    )
-    return outages.periods_from_gaps(rows, threshold)
-
-
-def outages_period_fields():
-    from fleetpulse.plans.jobs import period_schema
-
-    return list(period_schema().fields)
-
-
-def stage_by_event_day(messages: DataFrame, path: str) -> list[str]:
-    """Write messages partitioned by the UTC day of their parsed time; returns the days.
-
-    This is the daily layout the incremental job consumes: each update reads
-    one day's partition only.
-    """
-    day = utc_date_text(parse_instant("timestamp"))
-    (
-        messages.select("message_type", "em_id", "timestamp", day.alias("day"))
-        .where(F.col("day").isNotNull())
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    staged = spark_read_days(messages.sparkSession, path)
-    return sorted(r["day"] for r in staged.select("day").distinct().collect())
-
-
-STAGED_SCHEMA = StructType(
+SPANS_SCHEMA = StructType(
     [
+        *GATEWAY_FIELDS,
         StructField("message_type", StringType()),
-        StructField("em_id", StringType()),
-        StructField("timestamp", StringType()),
+        StructField("_bucket", LongType()),
+        StructField("first_t", TimestampType()),
+        StructField("last_t", TimestampType()),
+        StructField("day", StringType()),
+    ]
+)
+POINTS_SCHEMA = StructType(
+    [
+        *GATEWAY_FIELDS,
+        StructField("_type", StringType()),
+        StructField("at", TimestampType()),
+        StructField("_copies", LongType()),
+        StructField("near_own", TimestampType()),
+        StructField("near_any", BEAT),
         StructField("day", StringType()),
     ]
 )
+MERGED_SCHEMA = StructType([StructField("arrived", StringType()), StructField("rows", LongType())])
+
 
+def arrival_day() -> Column:
+    """Storage day of a heartbeat; rows without a storage hour share one."""
+    return F.coalesce(folder_date("blob_hour"), F.lit("none"))
 
-def spark_read_days(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
+def merge_outages(messages: DataFrame, out: str, threshold: int = outages.OUTAGE_SECONDS) -> None:
+    """Merge whole storage days of heartbeats into the stored outage tables.
 
-def outage_periods_incremental(
-    spark: SparkSession, root: str, out: str | None = None, days_per_batch: int = 1
-) -> DataFrame:
-    """Build the outage table day by day, each day's beats merged into the stored state."""
+    A storage day replaces its own beats.  Then the event days that it
+    touches are summarised again from all beats of those days; other days
+    are not read, so the cost does not grow with the history.  Days may
+    come in any order and again.
+    """
+    spark = messages.sparkSession
+    timed = outages.timed_messages(messages, threshold, also={"arrived": arrival_day()})
+    beats = (
+        timed.groupBy("_gk", "_gn", "message_type", "t", "_bucket", "arrived")
+        .agg(F.sum("_n").alias("_n"))
+        .withColumn("day", utc_date_text("t"))
+    )
+    beats = stored(beats, "arrived-beats")
+    sinks.write_dynamic(beats.hint("rebalance", "day", "arrived"), f"{out}/beats", ["day", "arrived"])
+    days = [r.day for r in beats.select("day").distinct().collect()]
+    if not days:
+        return
+    touched = _read_or_empty(spark, f"{out}/beats", BEATS_SCHEMA).where(F.col("day").isin(days))
+    spans = stored(outages.series_spans(touched, "day"), "spans")
+    sinks.write_dynamic(spans.hint("rebalance", "day"), f"{out}/spans", ["day"])
+    points = stored(outages.outage_points(spans, threshold, open_ends=True), "points")
+    inspected = outages.inspect_points(touched, points, "day")
+    sinks.write_dynamic(inspected.hint("rebalance", "day"), f"{out}/points", ["day"])
+
+
+def read_outages(spark: SparkSession, out: str, threshold: int = outages.OUTAGE_SECONDS) -> DataFrame:
+    """The current outage periods, from the stored summaries of all days."""
+    spans = _read_or_empty(spark, f"{out}/spans", SPANS_SCHEMA)
+    inspected = _read_or_empty(spark, f"{out}/points", POINTS_SCHEMA)
+    return outages.periods_at_points(outages.outage_points(spans, threshold), inspected, threshold)
+
+
+def update_outages(heartbeats: DataFrame, out: str, days_per_merge: int = 7) -> None:
+    """Merge the storage days that are new or have gained rows since they were merged."""
+    spark = heartbeats.sparkSession
+    counts = heartbeats.groupBy(arrival_day().alias("arrived")).agg(F.count(F.lit(1)).alias("rows"))
+    merged = _read_or_empty(spark, f"{out}/merged", MERGED_SCHEMA)
+    changed = sorted(tuple(r) for r in counts.join(merged, on=["arrived", "rows"], how="left_anti").collect())
+    for i in range(0, len(changed), days_per_merge):
+        part = changed[i : i + days_per_merge]
+        days = [day for day, _ in part]
+        filed = F.col("blob_hour").isNull() if "none" in days else F.lit(False)
+        merge_outages(heartbeats.where(tables.in_folders(map(tables.day_folder, days)) | filed), out)
+        spark.createDataFrame(part, MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/merged")
+
+
+def outage_periods_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the stored outage tables up to date with the heartbeats; returns the current periods."""
     use_utc(spark)
     out = _out(spark, out, "outage_periods_incremental")
-    beats = tables.heartbeats(spark, root).select("message_type", "em_id", "timestamp")
-    days = stage_by_event_day(beats, f"{out}/by_day")
-    staged = spark_read_days(spark, f"{out}/by_day")
-    done = _ledger(spark, out)
-    for i in range(0, len(days), days_per_batch):
-        chunk = days[i : i + days_per_batch]
-        done = update_outages(staged.where(F.col("day").isin(chunk)), out, batch=chunk[0], done=done)
+    update_outages(tables.heartbeats(spark, root), out)
     return read_outages(spark, out)

@@ -186,6 +186,17 @@ def test_periods_expand_only_tail_copies(spark):
         "latest_timestamp", "earliest_selfhb_timestamp", "self_hb_diff", "any_hb_diff", "disconnect_hb_diff").collect()))) == model
 
 
+@pytest.mark.parametrize("threshold", [0, 1, 100, 1000, 5000, 28800])
+def test_periods_are_those_of_all_gaps(spark, threshold):
+    rnd = random.Random(threshold)
+    rows = [(rnd.choice(["edge_heartbeat", "device_status", "edge_status", None]), rnd.choice(["a", "b", "", None]),
+             iso(rnd.choice([0, 7, 40000, 90000]) + rnd.randrange(0, 9000) + rnd.choice([0, 0.25, 0.9]))) for _ in range(300)]
+    df = spark.createDataFrame(rows + rows[:80], MSG)
+    want = outages.periods_from_gaps(outages.heartbeat_gaps(df), threshold)
+    got = outages.disconnect_periods(df, threshold)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_gaps_independent_of_partitioning(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["edge_heartbeat", "device_status"]), rnd.choice(["a", "b", "c"]), iso(rnd.randrange(0, 90000)))

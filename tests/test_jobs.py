@@ -84,9 +84,9 @@ def test_resumed_backfill_equals_clean_run(spark, sf001, scratch):
 def test_clean_load_twice_adds_nothing(spark, sf001, scratch):
     beats = tables.heartbeats(spark, sf001)
     loads.load_clean(beats, scratch)
-    first = rows_of(spark.read.schema(loads.CLEAN_SCHEMA).parquet(f"{scratch}/clean"))
+    first = rows_of(loads.read_clean(spark, scratch))
     loads.load_clean(beats, scratch)
-    assert rows_of(spark.read.schema(loads.CLEAN_SCHEMA).parquet(f"{scratch}/clean")) == first
+    assert rows_of(loads.read_clean(spark, scratch)) == first
 
 
 def test_clean_load_in_two_halves_equals_one_load(spark, sf001, scratch):
@@ -95,7 +95,7 @@ def test_clean_load_in_two_halves_equals_one_load(spark, sf001, scratch):
     loads.load_clean(beats, whole)
     loads.load_clean(beats.where(F.col("blob_hour") < "2025/10/15"), halves)
     loads.load_clean(beats, halves)
-    read = lambda p: rows_of(spark.read.schema(loads.CLEAN_SCHEMA).parquet(f"{p}/clean"))
+    read = lambda p: rows_of(loads.read_clean(spark, p))
     assert read(halves) == read(whole)
 
 
@@ -255,3 +255,47 @@ def test_repeated_last_beats_are_one_outage(spark):
     beats = spark.createDataFrame(rows, "message_type string, em_id string, timestamp string")
     got = outages.gateway_outage_summary(outages.disconnect_periods(beats)).collect()
     assert [(r.outages, r.outage_seconds) for r in got] == [(1, 16 * 3600)]
+
+
+def test_clean_load_of_a_filling_hour(spark, scratch):
+    # Made-up beats for the test: an hour gains a copy and a new beat after its first load.
+    first = [("edge_heartbeat", "g", None, "2025-10-15T08:00:00Z", None, "2025/10/15/08"),
+             ("edge_status", "g", None, "2025-10-15T08:00:00Z", None, "2025/10/15/08")]
+    later = first + [first[0], ("edge_heartbeat", "g", None, "2025-10-15T08:05:00Z", None, "2025/10/15/08")]
+    other = [("edge_heartbeat", "g", None, "2025-10-15T08:00:00Z", None, "2025/10/15/07")]
+    for rows in (first, later, later, other, first):
+        loads.load_clean(spark.createDataFrame(rows, HB_DDL), scratch)
+    got = {r.timestamp: (r.copies, r.first_blob_hour) for r in loads.read_clean(spark, scratch).collect()}
+    assert got == {"2025-10-15T08:00:00Z": (3, "2025/10/15/07"), "2025-10-15T08:05:00Z": (1, "2025/10/15/08")}
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_stopped_clean_load_runs_again(spark, sf001, scratch, monkeypatch):
+    beats = tables.heartbeats(spark, sf001).where(F.col("blob_hour") < "2025/10/05")
+    whole, stopped = os.path.join(scratch, "whole"), os.path.join(scratch, "stopped")
+    loads.load_clean(beats, whole)
+    write = loads.sinks.write_dynamic
+    for last_write in ("quarantine", "clean"):
+        def write_and_stop(df, path, by):
+            write(df, path, by)
+            if path.endswith(last_write):
+                raise InterruptedError
+        monkeypatch.setattr(loads.sinks, "write_dynamic", write_and_stop)
+        with pytest.raises(InterruptedError):
+            loads.load_clean(beats, stopped)
+    monkeypatch.undo()
+    loads.load_clean(beats, stopped)
+    assert rows_of(loads.read_clean(spark, stopped)) == rows_of(loads.read_clean(spark, whole))
+    assert rows_of(spark.read.parquet(f"{stopped}/quarantine")) == rows_of(spark.read.parquet(f"{whole}/quarantine"))
+
+
+def test_incremental_outages_with_late_and_repeated_days(spark, odd, scratch):
+    from fleetpulse.operators import outages
+
+    beats = tables.heartbeats(spark, odd).persist()
+    early = beats.where(F.pmod(F.hash("timestamp"), F.lit(3)) > 0)
+    loads.update_outages(early.where(F.col("blob_hour") > "2025/10/15"), scratch, days_per_merge=9)
+    loads.update_outages(early, scratch, days_per_merge=30)
+    loads.update_outages(beats, scratch, days_per_merge=30)
+    loads.merge_outages(beats.where(F.col("blob_hour").startswith("2025/10/12")), scratch)
+    assert rows_of(loads.read_outages(spark, scratch)) == rows_of(outages.disconnect_periods(beats))
