@@ -62,6 +62,17 @@ def hourly_counts(beats: DataFrame, key: str) -> DataFrame:
     )
 
 
+def sender_hours(heartbeats: DataFrame) -> DataFrame:
+    """Beats per type, gateway, device, date and hour (``beats``): what daily reports need of the raw rows."""
+    return (
+        heartbeats.where(F.col("message_type").isin(EDGE_HEARTBEAT, DEVICE_HEARTBEAT))
+        .select("message_type", "em_id", "device_id", F.col("timestamp").alias("eventtime"))
+        .transform(with_date_hour)
+        .groupBy("message_type", "em_id", "device_id", "eventdate", "eventhour")
+        .agg(F.count(F.lit(1)).alias("beats"))
+    )
+
+
 def irregular_hours(
     beats: DataFrame, key: str, low: int = IRREGULAR_LOW, high: int = IRREGULAR_HIGH
 ) -> DataFrame:

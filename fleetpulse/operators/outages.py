@@ -93,6 +93,8 @@ def epoch_seconds(ts: Column) -> Column:
 HOT_BUCKET_ROWS = 2_000_000
 # Upper bound on the parts of one split bucket (bucket ids leave room for them).
 SUB_BUCKETS = 1 << 20
+# Bucket of messages whose time does not parse.
+NO_TIME = -(2**62)
 # Copies of one message that are numbered at a time.
 COPY_BLOCK = 10_000
 
@@ -364,10 +366,13 @@ def span_seconds(threshold: int) -> int:
 def timed_messages(
     messages: DataFrame, threshold: int = OUTAGE_SECONDS, key: str = "em_id", also: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Gateway (``_gk``, ``_gn``), type, time ``t`` and bucket of each message whose time parses; ``_n`` is 1.
+    """Gateway (``_gk``, ``_gn``), type, time ``t`` and bucket of each message; ``_n`` is 1.
 
-    ``also`` names further columns to carry along.
+    Messages whose time does not parse share a bucket that no point lies in;
+    a filter on ``t`` here would parse every time twice.  ``also`` names
+    further columns to carry along.
     """
+    bucket = F.floor(epoch_seconds(F.col("t")) / F.lit(span_seconds(threshold))).cast("long")
     return (
         messages.select(
             F.coalesce(F.col(key), F.lit("")).alias("_gk"),
@@ -377,16 +382,16 @@ def timed_messages(
             F.lit(1).cast("long").alias("_n"),
             *[c.alias(name) for name, c in (also or {}).items()],
         )
-        .where(F.col("t").isNotNull())
-        .withColumn("_bucket", F.floor(epoch_seconds(F.col("t")) / F.lit(span_seconds(threshold))).cast("long"))
+        .withColumn("_bucket", F.coalesce(bucket, F.lit(NO_TIME)))
     )
 
 
 def series_spans(timed: DataFrame, *also: str) -> DataFrame:
     """First and last beat of every series in every bucket (aggregated before it is shuffled)."""
-    return timed.groupBy("_gk", "_gn", "message_type", "_bucket", *also).agg(
+    spans = timed.groupBy("_gk", "_gn", "message_type", "_bucket", *also).agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t")
     )
+    return spans.where(F.col("first_t").isNotNull())
 
 
 def outage_points(spans: DataFrame, threshold: int = OUTAGE_SECONDS, open_ends: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import cohorts, fleet, graph, heartbeats as hb, outages
-from fleetpulse.session import use_utc
+from fleetpulse.session import stored, use_utc
 from fleetpulse.sources import tables
 
 
@@ -148,19 +148,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def gateway_health_daily(spark: SparkSession, root: str) -> DataFrame:
     """One daily health row per gateway."""
-    beats = _beats(spark, root)
-    edge = hb.edge_heartbeats(beats)
-    device = hb.device_heartbeats(beats)
-    streaks = outages.disconnect_streaks(_edge_only(beats))
-    return fleet.gateway_health_daily(edge, device, streaks)
+    return fleet.gateway_health_daily(stored(hb.sender_hours(_beats(spark, root)), "sender-hours"))
 
 
 def fleet_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily fleet connectivity summary."""
-    beats = _beats(spark, root)
-    edge = hb.edge_heartbeats(beats)
-    device = hb.device_heartbeats(beats)
-    return fleet.fleet_daily_summary(edge, device, _edge_only(beats), hb.irregular_hours(edge, "em_id"))
+    return fleet.fleet_daily_summary(stored(hb.sender_hours(_beats(spark, root)), "sender-hours"))
 
 
 def device_type_daily_presence(spark: SparkSession, root: str) -> DataFrame:

@@ -84,12 +84,7 @@ def period_schema(key: str = "em_id") -> StructType:
     return StructType([StructField(key if n == "em_id" else n, t) for n, t in PERIOD_FIELDS])
 
 
-EXTRACT_SCHEMA = StructType(list(schemas.HEARTBEAT_SCHEMA.fields) + [StructField("folder_date", StringType())])
-BY_GATEWAY_SCHEMA = StructType(
-    [f for f in schemas.HEARTBEAT_SCHEMA.fields if f.name != "em_id"]
-    + [StructField("emid", StringType()), StructField("em_id", StringType())]
-)
-HEARTBEAT_COLUMNS = [f.name for f in schemas.HEARTBEAT_SCHEMA.fields]
+FOLDER_DATE = StructField("folder_date", StringType())
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -230,15 +225,13 @@ def disconnect_streak_job(
 def write_extract(rows: DataFrame, dates: Sequence[str], out: str) -> None:
     """Write each date's rows to ``out/folder_date=<date>``, replacing only those dates."""
     for d in dict.fromkeys(dates):
-        day_rows = rows.where(tables.in_day_folders([d])).select(*HEARTBEAT_COLUMNS)
-        sinks.write_partition(day_rows, out, "folder_date", d)
+        sinks.write_partition(rows.where(tables.in_day_folders([d])), out, "folder_date", d)
 
 
-def read_extract(spark: SparkSession, out: str, dates: Sequence[str]) -> DataFrame:
-    return (
-        sinks.read_back(spark, out, EXTRACT_SCHEMA)
-        .where(F.col("folder_date").isin(list(dates)))
-        .select(*HEARTBEAT_COLUMNS, "folder_date")
+def read_extract(spark: SparkSession, out: str, dates: Sequence[str], schema: StructType) -> DataFrame:
+    """The listed dates of an extract, with all columns of the source (``schema``)."""
+    return sinks.read_back(spark, out, StructType([*schema.fields, FOLDER_DATE])).where(
+        F.col("folder_date").isin(list(dates))
     )
 
 
@@ -250,9 +243,9 @@ def extract_by_list_job(
     use_utc(spark)
     out = _out(spark, out, "extract_by_list_job")
     ids = cohorts.watchlist_ids(tables.gateway_watchlist(spark, root), list_name).checkpoint()
-    rows = cohorts.cohort_messages(tables.heartbeats(spark, root), ids)
-    write_extract(rows, dates, out)
-    return read_extract(spark, out, dates)
+    beats = tables.heartbeats_with_all_fields(spark, root)
+    write_extract(cohorts.cohort_messages(beats, ids), dates, out)
+    return read_extract(spark, out, dates, beats.schema)
 
 
 def extract_by_device_type_job(
@@ -266,10 +259,10 @@ def extract_by_device_type_job(
     """
     use_utc(spark)
     out = _out(spark, out, "extract_by_device_type_job")
-    beats = tables.heartbeats(spark, root)
+    beats = tables.heartbeats_with_all_fields(spark, root)
     cohort = cohorts.device_type_cohort(hb.device_heartbeats(beats), prefix).checkpoint()
     write_extract(cohorts.cohort_messages(beats, cohort), dates, out)
-    return read_extract(spark, out, dates)
+    return read_extract(spark, out, dates, beats.schema)
 
 
 # ---------------------------------------------------------------- outages
@@ -301,14 +294,20 @@ def write_by_gateway(messages: DataFrame, out: str) -> None:
     )
 
 
-def read_by_gateway(spark: SparkSession, out: str) -> DataFrame:
-    """The per-gateway layout read back, ids exactly as written.
+def by_gateway_schema(schema: StructType) -> StructType:
+    """Columns of the per-gateway layout of a table: its own, ``emid`` and the folder's ``em_id``."""
+    own = [f for f in schema.fields if f.name != "em_id"]
+    return StructType([*own, StructField("emid", StringType()), StructField("em_id", StringType())])
+
+
+def read_by_gateway(spark: SparkSession, out: str, schema: StructType = schemas.HEARTBEAT_SCHEMA) -> DataFrame:
+    """The per-gateway layout of a table with ``schema`` read back, ids exactly as written.
 
     Folder names cannot tell an empty id from NULL, so ``em_id`` is taken
     from the ``emid`` copy inside the files; the folder value only prunes.
     """
-    return sinks.read_back(spark, out, BY_GATEWAY_SCHEMA).select(
-        *[F.col("emid").alias("em_id") if c == "em_id" else F.col(c) for c in HEARTBEAT_COLUMNS], "emid"
+    return sinks.read_back(spark, out, by_gateway_schema(schema)).select(
+        *[F.col("emid").alias("em_id") if c == "em_id" else F.col(c) for c in schema.names], "emid"
     )
 
 
@@ -317,16 +316,24 @@ def read_cohort_partitions(spark: SparkSession, out: str, cohort: DataFrame) ->
 
     The semi-join on the partition column lets Spark prune the folders of
     other gateways (dynamic partition pruning when the cohort is small).
+    The empty id has no folder name of its own: its rows lie in the folder
+    for NULL and are matched by their ``emid``.
     """
-    return sinks.read_back(spark, out, BY_GATEWAY_SCHEMA).join(cohort.select("em_id"), on="em_id", how="left_semi")
+    laid_out = sinks.read_back(spark, out, by_gateway_schema(schemas.HEARTBEAT_SCHEMA))
+    ids = cohort.select("em_id")
+    empty = laid_out.where(F.col("em_id").isNull() & (F.col("emid") == "")).withColumn("em_id", F.col("emid"))
+    return laid_out.join(ids, on="em_id", how="left_semi").unionByName(
+        empty.join(ids.where(F.col("em_id") == ""), on="em_id", how="left_semi")
+    )
 
 
 def partition_by_gateway_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rewrite heartbeats as one folder per gateway, keeping a text copy of the key."""
     use_utc(spark)
     out = _out(spark, out, "partition_by_gateway_job")
-    write_by_gateway(tables.heartbeats(spark, root), out)
-    return read_by_gateway(spark, out)
+    beats = tables.heartbeats_with_all_fields(spark, root)
+    write_by_gateway(beats, out)
+    return read_by_gateway(spark, out, beats.schema)
 
 
 def disconnect_periods_by_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ These jobs keep tables current without recomputing history:
   day, and works out again only the days that new heartbeats touch.
 
 Merges read a stored partition and write it back; the merged rows are first
-checkpointed to the shared checkpoint folder so the write never reads the
+written to the shared checkpoint folder so the write never reads the
 files it replaces.
 """
 
@@ -74,6 +74,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def arrival_day() -> Column:
+    """Storage day of a heartbeat; rows without a storage hour share one."""
+    return F.coalesce(folder_date("blob_hour"), F.lit("none"))
+
+
 # ---------------------------------------------------------------- clean load
 
 
@@ -111,6 +116,17 @@ def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+def quarantine(bad: DataFrame, path: str) -> None:
+    """Replace the quarantined rows of the storage hours in ``bad``, rewriting only their storage days."""
+    bad = stored(bad.withColumn("day", arrival_day()), "unusable-beats")
+    before = _read_or_empty(bad.sparkSession, path, bad.schema).join(
+        bad.select("day").distinct(), on="day", how="left_semi"
+    )
+    hours = bad.select(F.col("blob_hour").alias("again")).distinct()
+    kept = before.join(hours, F.col("blob_hour").eqNullSafe(F.col("again")), "left_anti")
+    sinks.write_dynamic(stored(kept.unionByName(bad), "quarantine").hint("rebalance", "day"), path, ["day"])
+
+
 def load_clean(raw: DataFrame, out: str) -> None:
     """Merge whole storage hours into the clean table and the quarantine.
 
@@ -119,12 +135,10 @@ def load_clean(raw: DataFrame, out: str) -> None:
     or without new rows, and a load that was stopped can simply run again.
     Only event dates that the given hours touch are rewritten.
     """
-    spark = raw.sparkSession
-    checkpoint_root(spark)
     clean, bad = clean_messages(raw)
-    clean = clean.checkpoint()
-    sinks.write_dynamic(bad.withColumn("hour", F.col("blob_hour")).hint("rebalance", "hour"), f"{out}/quarantine", ["hour"])
-    before = _read_or_empty(spark, f"{out}/clean", STORED_CLEAN_SCHEMA).join(
+    clean = stored(clean, "clean-messages")
+    quarantine(bad, f"{out}/quarantine")
+    before = _read_or_empty(raw.sparkSession, f"{out}/clean", STORED_CLEAN_SCHEMA).join(
         clean.select("eventdate").distinct(), on="eventdate", how="left_semi"
     )
     message = [*CLEAN_KEY, "event_time", "eventdate"]
@@ -139,9 +153,8 @@ def load_clean(raw: DataFrame, out: str) -> None:
             F.sum("hour_copies").alias("copies"),
             F.collect_list(F.struct("blob_hour", "hour_copies")).alias("hours"),
         )
-        .checkpoint()
     )
-    sinks.write_dynamic(merged.hint("rebalance", "eventdate"), f"{out}/clean", ["eventdate"])
+    sinks.write_dynamic(stored(merged, "merged-messages").hint("rebalance", "eventdate"), f"{out}/clean", ["eventdate"])
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
@@ -310,11 +323,6 @@ POINTS_SCHEMA = StructType(
 MERGED_SCHEMA = StructType([StructField("arrived", StringType()), StructField("rows", LongType())])
 
 
-def arrival_day() -> Column:
-    """Storage day of a heartbeat; rows without a storage hour share one."""
-    return F.coalesce(folder_date("blob_hour"), F.lit("none"))
-
-
 def merge_outages(messages: DataFrame, out: str, threshold: int = outages.OUTAGE_SECONDS) -> None:
     """Merge whole storage days of heartbeats into the stored outage tables.
 
@@ -330,7 +338,7 @@ def merge_outages(messages: DataFrame, out: str, threshold: int = outages.OUTAGE
         .agg(F.sum("_n").alias("_n"))
         .withColumn("day", utc_date_text("t"))
     )
-    beats = stored(beats, "arrived-beats")
+    beats = stored(beats, "arrived-beats").where(F.col("day").isNotNull())
     sinks.write_dynamic(beats.hint("rebalance", "day", "arrived"), f"{out}/beats", ["day", "arrived"])
     days = [r.day for r in beats.select("day").distinct().collect()]
     if not days:

@@ -41,6 +41,11 @@ def heartbeats(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "heartbeats")
 
 
+def heartbeats_with_all_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Heartbeats with every column that any of their files has, for jobs that pass rows on."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(root, "heartbeats"))
+
+
 def machine_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "machine_events")
 

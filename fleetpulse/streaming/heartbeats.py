@@ -22,6 +22,7 @@ from fleetpulse.functions.time import event_date_text, parse_instant
 from fleetpulse.operators import heartbeats as hb
 from fleetpulse.operators import machines
 from fleetpulse.operators.outages import OUTAGE_SECONDS
+from fleetpulse.session import exists
 from fleetpulse.sources.schemas import HEARTBEAT_SCHEMA, MACHINE_EVENT_SCHEMA
 
 HOUR_MS = 3_600_000
@@ -207,7 +208,7 @@ def gateway_alerts(threshold: int):
         beats: set[int] = set()
         for b in batches:
             if len(b):
-                beats.update(int(v) for v in (b["t"].astype("int64") // 1000).tolist())
+                beats.update(b["t_us"].tolist())
         if state.exists:
             first, last, froms, tos = state.get
             alerts = list(zip(froms or [], tos or []))
@@ -237,47 +238,33 @@ def gateway_alerts(threshold: int):
 
 def silence_alert_updates(beats: DataFrame, threshold: int = OUTAGE_SECONDS) -> DataFrame:
     """Per batch, the full current alert list of every gateway whose alerts changed."""
-    rows = counted_edge_beats(beats).select("em_id", "t")
+    rows = counted_edge_beats(beats).select("em_id", F.unix_micros("t").alias("t_us"))
     return rows.groupBy("em_id").applyInPandasWithState(
         gateway_alerts(threshold), ALERT_OUTPUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
-SNAPSHOT_SCHEMA = StructType(list(ALERT_OUTPUT.fields) + [StructField("batch_id", LongType())])
+CHANGES_SCHEMA = StructType(list(ALERT_OUTPUT.fields) + [StructField("batch_id", LongType())])
 
 
-def _snapshot_ids(spark: SparkSession, out: str) -> list[int]:
-    try:
-        rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(out).select("batch_id").distinct().collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted(r[0] for r in rows)
-
-
-def latest_alerts(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The newest alert snapshot in ``out`` (optionally the newest before a batch id)."""
-    ids = [i for i in _snapshot_ids(spark, out) if before is None or i < before]
-    if not ids:
+def latest_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The current alerts: those that each gateway had when they last changed."""
+    if not exists(spark, f"{out}/batch_id=*"):
         return spark.createDataFrame([], ALERT_OUTPUT)
-    return spark.read.schema(ALERT_OUTPUT).parquet(f"{out}/batch_id={ids[-1]}")
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(out)
+    newest = changes.groupBy("em_id").agg(F.max("batch_id").alias("batch_id"))
+    current = changes.join(newest, on=["em_id", "batch_id"], how="left_semi")
+    return current.where(F.col("silent_from").isNotNull()).select(*ALERT_OUTPUT.names)
 
 
-def replace_gateway_alerts(spark: SparkSession, out: str):
-    """foreachBatch sink: each batch writes a new snapshot with its gateways' alerts replaced.
+def store_changes(out: str):
+    """foreachBatch sink: each batch adds the alerts of the gateways that it changed.
 
-    A replayed batch rewrites its own snapshot from the same previous one,
-    so restarts leave the same result.
+    A replayed batch replaces its own folder, so restarts leave the same result.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_alerts(spark, out, before=batch_id)
-        changed = batch.select("em_id").distinct()
-        merged = previous.join(changed, on="em_id", how="left_anti").unionByName(
-            batch.where(F.col("silent_from").isNotNull())
-        )
-        merged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return store
 
@@ -291,7 +278,7 @@ def start_silence_alerts(
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_gateway_alerts(spark, out))
+        .foreachBatch(store_changes(out))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -299,3 +299,38 @@ def test_incremental_outages_with_late_and_repeated_days(spark, odd, scratch):
     loads.update_outages(beats, scratch, days_per_merge=30)
     loads.merge_outages(beats.where(F.col("blob_hour").startswith("2025/10/12")), scratch)
     assert rows_of(loads.read_outages(spark, scratch)) == rows_of(outages.disconnect_periods(beats))
+
+
+def test_extra_fields_survive_extracts_and_layouts(spark, sf001, scratch):
+    root = os.path.join(scratch, "data")
+    tables.heartbeats(spark, sf001).withColumn("site", F.lit("x")).write.parquet(f"{root}/heartbeats.parquet")
+    for name in ("gateway_watchlist", "device_types"):
+        tables.read_table(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
+    for job in (jobs.extract_by_list_job, jobs.extract_by_device_type_job, jobs.partition_by_gateway_job):
+        assert "site" in job(spark, root).columns
+    # The last job keeps every row.
+    assert {r.site for r in jobs.partition_by_gateway_job(spark, root).select("site").distinct().collect()} == {"x"}
+
+
+def test_cohort_with_the_empty_id(spark, scratch):
+    ids = ["a", "b", "", None]
+    rows = [("edge_heartbeat", i, None, "2025-10-15T08:00:00Z", None, "2025/10/15/08") for i in ids]
+    jobs.write_by_gateway(spark.createDataFrame(rows, HB_DDL), scratch)
+    cohort = spark.createDataFrame([("",), ("a",)], "em_id string")
+    assert sorted(r.emid for r in jobs.read_cohort_partitions(spark, scratch, cohort).collect()) == ["", "a"]
+
+
+def test_text_bodies_and_trailing_text_are_not_machine_events(spark):
+    from fleetpulse.operators import capture
+
+    # Made-up bodies for the test.
+    bodies = {
+        '{"body": {"type": "m", "body": {"event": "op"}}}': "machine_event",
+        '{"body": {"type": "m", "body": {}}} ': "machine_event",
+        '{"body": "{\\"body\\": {\\"event\\": \\"op\\"}}"}': "other",
+        '{"body": {"body": "{\\"event\\": \\"op\\"}"}}': "other",
+        '{"body": {"body": {"event": "op"}}} and more': "not_json",
+        '[1]': "not_json",
+    }
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", capture.body_class().alias("c"))
+    assert {r.body: r.c for r in got.collect()} == bodies

@@ -27,7 +27,7 @@ def pipelines(spark, root):
         "streaks": outages.disconnect_streaks(only),
         "gaps": outages.heartbeat_gaps(beats),
         "periods": outages.disconnect_periods(beats),
-        "health": fleet.gateway_health_daily(edge, device, outages.disconnect_streaks(only)),
+        "health": fleet.gateway_health_daily(hb.sender_hours(beats)),
         "cohort": cohorts.cohort_messages(beats, cohorts.device_type_cohort(device)),
         "cook_reports": machines.stacked_cook_reports(starts),
         "out_of_control": machines.cook_duration_out_of_control(starts),
