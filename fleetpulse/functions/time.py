@@ -63,3 +63,19 @@ def parse_instant(c: str | Column) -> Column:
 def utc_date_text(ts: str | Column) -> Column:
     """'yyyy-MM-dd' of a timestamp in UTC (the session is pinned to UTC)."""
     return F.date_format(_col(ts), "yyyy-MM-dd")
+
+
+def event_date(c: str | Column) -> Column:
+    """The date in the first ten characters; NULL if they are no date, or one in 1970, where unset clocks start."""
+    text = event_date_text(c)
+    return F.when(is_valid_date_text(text) & ~text.startswith("1970"), text.try_cast("date"))
+
+
+def clock_is_set(t: str | Column) -> Column:
+    """False for instants in 1970 (UTC): devices whose clock was never set start there."""
+    return F.year(_col(t)) != 1970
+
+
+def typed_id(c: str | Column) -> Column:
+    """An id without the upper case and outer spaces that people and some firmware put into it."""
+    return F.lower(F.trim(_col(c)))

@@ -12,11 +12,12 @@ per report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.measures import measure
-from fleetpulse.functions.time import event_date_text, event_hour_text
+from fleetpulse.functions.time import event_date_text, event_hour_text, parse_instant
+from fleetpulse.operators.outages import OUTAGE_SECONDS, epoch_seconds
 
 SIGMAS = 3.0
 
@@ -37,14 +38,22 @@ def header() -> list[Column]:
     ]
 
 
-def _payload_rows(machine_events: DataFrame, event: str, field: str, values: list[str]) -> DataFrame:
+def _has_payload(event: str, field: str, values: list[str]) -> Column:
     cond = (
         F.col("body").isNotNull()
         & F.col("body.body").isNotNull()
         & (_p("event") == F.lit(event))
     )
-    cond = cond & (_p(field) == F.lit(values[0]) if len(values) == 1 else _p(field).isin(values))
-    return machine_events.where(cond)
+    return cond & (_p(field) == F.lit(values[0]) if len(values) == 1 else _p(field).isin(values))
+
+
+def _payload_rows(machine_events: DataFrame, event: str, field: str, values: list[str]) -> DataFrame:
+    return machine_events.where(_has_payload(event, field, values))
+
+
+def is_cook_start() -> Column:
+    """Whether a machine event is one of :func:`cook_start_events`."""
+    return F.coalesce(_has_payload("op", "op_id", ["cook_start"]), F.lit(False))
 
 
 def oven_state_events(machine_events: DataFrame) -> DataFrame:
@@ -345,3 +354,41 @@ def approx_cook_duration_quantiles(
     return q.select(
         "cook_chamber", "cook_type", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
     )
+
+
+def state_time_daily(states: DataFrame, silence: int = OUTAGE_SECONDS) -> DataFrame:
+    """Seconds that each oven chamber spent in each state per UTC day.
+
+    A state lasts until the chamber's next event.  Spans longer than
+    ``silence`` are gaps in the record, not time in a state.  Events are
+    looked at in stretches of ``silence`` seconds, each closed by the first
+    event of the next one: a span that reaches further would be too long
+    anyway, so no task sorts the whole history of an oven.
+    """
+    chamber = ["device_id", "cook_chamber"]
+    events = (
+        states.where(F.col("cook_chamber").isNotNull() & F.col("state").isNotNull())
+        .select(*chamber, "state", parse_instant("eventtime").alias("t"))
+        .distinct()
+        .where(F.col("t").isNotNull())
+        .withColumn("_stretch", F.floor(epoch_seconds(F.col("t")) / F.lit(silence)))
+    )
+    closing = (
+        events.groupBy(*chamber, "_stretch").agg(F.min("t").alias("t"))
+        .select(*chamber, F.lit(None).cast("string").alias("state"), "t", (F.col("_stretch") - 1).alias("_stretch"))
+    )
+    in_order = Window.partitionBy(*chamber, "_stretch").orderBy("t", "state")
+    spans = (
+        events.unionByName(closing)
+        .select(*chamber, "state", epoch_seconds(F.col("t")).alias("since"),
+                epoch_seconds(F.lead("t").over(in_order)).alias("until"))
+        .where(F.col("state").isNotNull() & (F.col("until") - F.col("since")).between(1, silence))
+    )
+    day = lambda seconds: F.floor(seconds / F.lit(86400)).cast("int")
+    days = F.explode(F.sequence(day(F.col("since")), day(F.col("until") - 1))).alias("_day")
+    first, last = F.col("_day").cast("long") * 86400, (F.col("_day").cast("long") + 1) * 86400
+    return (
+        spans.select("*", days)
+        .groupBy(*chamber, "state", F.date_from_unix_date("_day").alias("eventdate"))
+        .agg(F.sum(F.least("until", last) - F.greatest("since", first)).alias("seconds"))
+    )

@@ -515,3 +515,20 @@ def gateway_outage_summary(periods: DataFrame, threshold: int = OUTAGE_SECONDS)
             F.max("self_hb_diff").alias("longest_seconds"),
         )
     )
+
+
+def gateway_silences(messages: DataFrame, threshold: int = OUTAGE_SECONDS) -> DataFrame:
+    """Silences of more than ``threshold`` seconds between successive beats of a gateway itself.
+
+    Beats of one time bucket are never further apart than the threshold, so
+    the first and last beat of each bucket are enough.
+    """
+    own = messages.where((F.col("message_type") == F.lit("edge_heartbeat")) & F.col("em_id").isNotNull())
+    before = F.lag("last_t").over(Window.partitionBy("_gk").orderBy("_bucket"))
+    length = epoch_seconds(F.col("silent_to")) - epoch_seconds(F.col("silent_from"))
+    return (
+        series_spans(timed_messages(own, threshold))
+        .select(F.col("_gk").alias("em_id"), before.alias("silent_from"), F.col("first_t").alias("silent_to"))
+        .withColumn("silent_seconds", length)
+        .where(F.col("silent_seconds") > threshold)
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.functions.time import clock_is_set
 from fleetpulse.operators import cohorts, fleet, graph, heartbeats as hb, outages
 from fleetpulse.session import stored, use_utc
 from fleetpulse.sources import tables
@@ -105,6 +106,17 @@ def gateway_outage_summary(spark: SparkSession, root: str) -> DataFrame:
     return outages.gateway_outage_summary(outages.disconnect_periods(_beats(spark, root)))
 
 
+def outage_oven_activity(spark: SparkSession, root: str) -> DataFrame:
+    """What the ovens behind each gateway did during its long silences."""
+    silences = outages.gateway_silences(_beats(spark, root)).where(clock_is_set("silent_from"))
+    return fleet.oven_activity(stored(silences, "silences"), tables.machine_events(spark, root))
+
+
+def device_silent_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days when a device was silent although its gateway was beating."""
+    return fleet.device_silent_days(_beats(spark, root))
+
+
 def device_type_cohort(spark: SparkSession, root: str, prefix: str = cohorts.DEFAULT_PREFIX) -> DataFrame:
     """Gateways hosting a device of the given id prefix."""
     return cohorts.device_type_cohort(hb.device_heartbeats(_beats(spark, root)), prefix)

@@ -34,9 +34,9 @@ from pyspark.sql.types import (
 )
 
 from fleetpulse.functions.time import event_date_text, event_hour_text, folder_date
-from fleetpulse.operators import cohorts, heartbeats as hb, outages
-from fleetpulse.session import use_utc, work_dir
-from fleetpulse.sources import schemas, sinks, tables
+from fleetpulse.operators import cohorts, fleet, heartbeats as hb, outages
+from fleetpulse.session import stored, use_utc, work_dir
+from fleetpulse.sources import json_lines, schemas, sinks, tables
 
 DEFAULT_DAY = "2025-10-15"
 DEFAULT_END_DAY = "2025-10-28"
@@ -370,3 +370,35 @@ def cohort_disconnect_period_job(
     periods = outages.disconnect_periods(members.select("message_type", "emid", "timestamp"), key="emid")
     periods.write.mode("overwrite").parquet(f"{out}/periods")
     return sinks.read_back(spark, f"{out}/periods", period_schema("emid"))
+
+
+WATCHLIST_REPORT_SCHEMA = StructType(
+    [
+        StructField("list_name", StringType()),
+        StructField("gateway", StringType()),
+        StructField("first_added", TimestampType()),
+        StructField("edge_beats", LongType()),
+        StructField("devices", LongType()),
+        StructField("last_beat", TimestampType()),
+        StructField("fault_events", LongType()),
+    ]
+)
+
+
+def write_by_list(report: DataFrame, out: str) -> None:
+    """Write a report as JSON lines, one list after the other; replaces what ``out`` held."""
+    lists = [r.list_name for r in report.select("list_name").distinct().orderBy("list_name").collect()]
+    json_lines.write_json(report.limit(0), out, files=1)
+    for name in lists:
+        json_lines.append_json(report.where(F.col("list_name").eqNullSafe(F.lit(name))), out, files=1)
+
+
+def watchlist_gateway_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Status of every gateway on the hand-kept lists, for support; written as JSON lines."""
+    use_utc(spark)
+    out = _out(spark, out, "watchlist_gateway_report")
+    report = fleet.watchlist_report(
+        tables.gateway_watchlist(spark, root), tables.heartbeats(spark, root), tables.machine_events(spark, root)
+    )
+    write_by_list(stored(report, "watchlist-report"), out)
+    return sinks.read_back(spark, out, WATCHLIST_REPORT_SCHEMA, "json")

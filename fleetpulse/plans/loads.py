@@ -8,8 +8,9 @@ These jobs keep tables current without recomputing history:
 * :func:`presence_late_merge` folds rows filed under another day's folders
   into stored daily presence and mapping tables, rewriting only the
   affected days.
-* :func:`outage_periods_incremental` keeps what outage periods need per event
-  day, and works out again only the days that new heartbeats touch.
+* :func:`outage_periods_incremental` and :func:`device_gateway_history` keep
+  what their results need per event day, and work out again only the days
+  that new heartbeats touch.
 
 Merges read a stored partition and write it back; the merged rows are first
 written to the shared checkpoint folder so the write never reads the
@@ -18,6 +19,8 @@ files it replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +43,7 @@ from fleetpulse.functions.time import (
     utc_date_text,
 )
 from fleetpulse.operators import heartbeats as hb
-from fleetpulse.operators import outages
+from fleetpulse.operators import outages, stays
 from fleetpulse.session import checkpoint_root, exists, stored, use_utc, work_dir
 from fleetpulse.sources import sinks, tables
 
@@ -283,6 +286,30 @@ def presence_late_merge(spark: SparkSession, root: str, out: str | None = None)
     return read_presence(spark, out)
 
 
+# ---------------------------------------------------------------- merges by storage day
+
+MERGED_SCHEMA = StructType([StructField("arrived", StringType()), StructField("rows", LongType())])
+
+
+def merge_new_days(
+    heartbeats: DataFrame, out: str, merge: Callable[[DataFrame, str], None], days_per_merge: int = 7
+) -> None:
+    """Call ``merge`` on the storage days that are new or have gained rows since they were merged into ``out``.
+
+    Storage days only gain rows, so a day's row count tells whether it has changed.
+    """
+    spark = heartbeats.sparkSession
+    counts = heartbeats.groupBy(arrival_day().alias("arrived")).agg(F.count(F.lit(1)).alias("rows"))
+    merged = _read_or_empty(spark, f"{out}/merged", MERGED_SCHEMA)
+    changed = sorted(tuple(r) for r in counts.join(merged, on=["arrived", "rows"], how="left_anti").collect())
+    for i in range(0, len(changed), days_per_merge):
+        part = changed[i : i + days_per_merge]
+        days = [day for day, _ in part]
+        filed = F.col("blob_hour").isNull() if "none" in days else F.lit(False)
+        merge(heartbeats.where(tables.in_folders(map(tables.day_folder, days)) | filed), out)
+        spark.createDataFrame(part, MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/merged")
+
+
 # ---------------------------------------------------------------- incremental outages
 
 GATEWAY_FIELDS = [StructField("_gk", StringType()), StructField("_gn", BooleanType())]
@@ -320,7 +347,6 @@ POINTS_SCHEMA = StructType(
         StructField("day", StringType()),
     ]
 )
-MERGED_SCHEMA = StructType([StructField("arrived", StringType()), StructField("rows", LongType())])
 
 
 def merge_outages(messages: DataFrame, out: str, threshold: int = outages.OUTAGE_SECONDS) -> None:
@@ -358,23 +384,53 @@ def read_outages(spark: SparkSession, out: str, threshold: int = outages.OUTAGE_
     return outages.periods_at_points(outages.outage_points(spans, threshold), inspected, threshold)
 
 
-def update_outages(heartbeats: DataFrame, out: str, days_per_merge: int = 7) -> None:
-    """Merge the storage days that are new or have gained rows since they were merged."""
-    spark = heartbeats.sparkSession
-    counts = heartbeats.groupBy(arrival_day().alias("arrived")).agg(F.count(F.lit(1)).alias("rows"))
-    merged = _read_or_empty(spark, f"{out}/merged", MERGED_SCHEMA)
-    changed = sorted(tuple(r) for r in counts.join(merged, on=["arrived", "rows"], how="left_anti").collect())
-    for i in range(0, len(changed), days_per_merge):
-        part = changed[i : i + days_per_merge]
-        days = [day for day, _ in part]
-        filed = F.col("blob_hour").isNull() if "none" in days else F.lit(False)
-        merge_outages(heartbeats.where(tables.in_folders(map(tables.day_folder, days)) | filed), out)
-        spark.createDataFrame(part, MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/merged")
-
-
 def outage_periods_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bring the stored outage tables up to date with the heartbeats; returns the current periods."""
     use_utc(spark)
     out = _out(spark, out, "outage_periods_incremental")
-    update_outages(tables.heartbeats(spark, root), out)
+    merge_new_days(tables.heartbeats(spark, root), out, merge_outages)
     return read_outages(spark, out)
+
+
+# ---------------------------------------------------------------- device history
+
+DEVICE_BEATS_SCHEMA = StructType(
+    [
+        StructField("device_id", StringType()),
+        StructField("gateway", StringType()),
+        StructField("valid_from", TimestampType()),
+        StructField("last_beat", TimestampType()),
+        StructField("day", StringType()),
+        StructField("arrived", StringType()),
+    ]
+)
+STAYS_SCHEMA = StructType(DEVICE_BEATS_SCHEMA.fields[:-1])
+
+
+def merge_device_stays(messages: DataFrame, out: str) -> None:
+    """Merge whole storage days of heartbeats into the stored daily stays.
+
+    A storage day replaces its own beats, then the stays of the event days
+    that it touches are found again.  Days may come in any order and again.
+    """
+    beats = stays.device_beats(messages, also={"arrived": arrival_day()}).withColumn("day", utc_date_text("valid_from"))
+    beats = stored(beats, "device-beats")
+    sinks.write_dynamic(beats.hint("rebalance", "day", "arrived"), f"{out}/beats", ["day", "arrived"])
+    days = [r.day for r in beats.select("day").distinct().collect()]
+    if days:
+        touched = _read_or_empty(messages.sparkSession, f"{out}/beats", DEVICE_BEATS_SCHEMA).where(F.col("day").isin(days))
+        daily = stays.daily_stays(touched.drop("arrived").distinct())
+        sinks.write_dynamic(daily.hint("rebalance", "day"), f"{out}/stays", ["day"])
+
+
+def read_gateway_history(spark: SparkSession, out: str) -> DataFrame:
+    """The current history of all devices, from the stored stays of all days."""
+    return stays.gateway_history(_read_or_empty(spark, f"{out}/stays", STAYS_SCHEMA))
+
+
+def device_gateway_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the history of devices at gateways up to date with the heartbeats; returns the current history."""
+    use_utc(spark)
+    out = _out(spark, out, "device_gateway_history")
+    merge_new_days(tables.heartbeats(spark, root), out, merge_device_stays)
+    return read_gateway_history(spark, out)

@@ -141,6 +141,11 @@ def cook_duration_out_of_control(spark: SparkSession, root: str) -> DataFrame:
     return m.cook_duration_out_of_control(m.cook_start_events(_events(spark, root)))
 
 
+def oven_state_time_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds that each oven chamber spent in each state per day."""
+    return m.state_time_daily(m.oven_state_events(_events(spark, root)))
+
+
 def pause_reason_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily pause and resume counts per reason and chamber."""
     return m.pause_reason_daily(m.cook_pause_resume_events(_events(spark, root)))

@@ -294,9 +294,9 @@ def test_incremental_outages_with_late_and_repeated_days(spark, odd, scratch):
 
     beats = tables.heartbeats(spark, odd).persist()
     early = beats.where(F.pmod(F.hash("timestamp"), F.lit(3)) > 0)
-    loads.update_outages(early.where(F.col("blob_hour") > "2025/10/15"), scratch, days_per_merge=9)
-    loads.update_outages(early, scratch, days_per_merge=30)
-    loads.update_outages(beats, scratch, days_per_merge=30)
+    loads.merge_new_days(early.where(F.col("blob_hour") > "2025/10/15"), scratch, loads.merge_outages, days_per_merge=9)
+    loads.merge_new_days(early, scratch, loads.merge_outages, days_per_merge=30)
+    loads.merge_new_days(beats, scratch, loads.merge_outages, days_per_merge=30)
     loads.merge_outages(beats.where(F.col("blob_hour").startswith("2025/10/12")), scratch)
     assert rows_of(loads.read_outages(spark, scratch)) == rows_of(outages.disconnect_periods(beats))
 
