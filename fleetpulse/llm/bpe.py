@@ -58,7 +58,7 @@ class Codec:
         self.texts |= {i: t.encode() for t, i in self.special.items()}
         merges = (m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"])
         self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(merges)}
-        self.longest = max(map(len, self.packed))
+        self.beginnings = {t[:n] for t in self.packed for n in range(1, len(t) + 1)}
         self._special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self._joins: dict[tuple[bytes, bytes], bool] = {}
         self._known: dict[str, bytes] = {}
@@ -87,17 +87,22 @@ class Codec:
         Sorted words are a trie in depth-first order: what a word has in
         common with the one before it is the part of the path to keep.
         """
-        packed, joins, longest = self.packed, self._joins, self.longest
+        packed, joins, beginnings = self.packed, self._joins, self.beginnings
         last: list[bytes] = [b""]  # last token of the prefix of each length
+        reach = [0]  # where a token that covers the prefix's end can begin at the earliest
         path = b""
         for word in sorted(words):  # in the order of their bytes, too
             raw = word.encode("utf-8", "replace")
             shared = 0
             while shared < len(path) and raw[shared : shared + 1] == path[shared : shared + 1]:
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], reach[shared + 1 :]
+            earliest = reach[shared]
             for end in range(shared + 1, len(raw) + 1):
-                for start in range(end - longest if end > longest else 0, end):
+                while earliest < end and raw[earliest:end] not in beginnings:
+                    earliest += 1
+                reach.append(earliest)
+                for start in range(earliest, end):
                     token = raw[start:end]
                     if token in packed:
                         fits = joins.get((last[start], token))
@@ -118,7 +123,7 @@ class Codec:
         split = []
         for text in texts:
             pieces, start = [], 0
-            for m in self._special_pattern.finditer(text or "") if self.special else ():
+            for m in self._special_pattern.finditer(text) if text and any(t in text for t in self.special) else ():
                 pieces += [*PIECE_PATTERN.findall(text, start, m.start()), m.group()]
                 start = m.end()
             split.append(pieces + PIECE_PATTERN.findall(text or "", start))
