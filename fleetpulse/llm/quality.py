@@ -29,7 +29,7 @@ from fleetpulse.sources.tables import table_path
 TRAINING_DOCUMENTS = 30_000
 #: Words are counted in this many hash buckets.
 WORD_BUCKETS = 1 << 18
-#: A word counts if its log odds differ by this much, and by this many standard errors.
+#: A word counts if its log odds differ by this much, and by this many standard errors in a likelihood-ratio test.
 LEAST_LOG_ODDS, LEAST_Z = 1.5, 4.0
 
 #: Layout traits: the share of these characters in the text, in steps that widen with the share.
@@ -83,6 +83,20 @@ class TextModel:
         return out
 
 
+def likelihood_ratio(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Twice the log likelihood that two groups gain by a rate each over one joint rate; right for zero counts too.
+
+    ``counts`` has a row for each group, ``totals`` the sizes of the groups.
+    Where the rates are equal, the root is spread like a standard error.
+    """
+
+    def fit(n: np.ndarray, of: np.ndarray) -> np.ndarray:
+        share = n / np.maximum(of, 1)
+        return n * np.log(np.where(n > 0, share, 1)) + (of - n) * np.log(np.where(n < of, 1 - share, 1))
+
+    return 2 * (fit(counts, totals).sum(axis=0) - fit(counts.sum(axis=0), totals.sum(axis=0)))
+
+
 def fit_text_model(labelled: DataFrame) -> TextModel:
     """Fit on rows of ``text`` and ``poor`` (boolean), from counts of the documents that have each feature."""
 
@@ -109,8 +123,8 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     total = table[:, -1:] + 1.0
     rate = (table[:, :WORD_BUCKETS] + 0.5) / total
     odds = np.log(rate[1] / rate[0])
-    error = np.sqrt((1 / (table[:, :WORD_BUCKETS] + 0.5)).sum(axis=0))
-    telling = (np.abs(odds) >= LEAST_LOG_ODDS) & (np.abs(odds) >= LEAST_Z * error)
+    sure = likelihood_ratio(table[:, :WORD_BUCKETS], table[:, -1:]) >= LEAST_Z**2
+    telling = (np.abs(odds) >= LEAST_LOG_ODDS) & sure
     absent = np.where(telling, np.log((1 - rate[1].clip(max=0.999)) / (1 - rate[0].clip(max=0.999))), 0.0)
     levels = (table[:, WORD_BUCKETS:-1] + 1.0) / total
     return TextModel(np.where(telling, odds - absent, 0.0), np.log(levels[1] / levels[0]), float(absent.sum()))

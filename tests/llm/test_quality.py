@@ -1,9 +1,10 @@
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.quality import good_documents, origin_priors, poor_labels, score
+from fleetpulse.llm.quality import fit_text_model, good_documents, origin_priors, poor_labels, score
 
 
 def corpus(spark, n=1200, seed=3):
@@ -32,6 +33,14 @@ def test_held_out_documents_are_judged_well(spark):
     assert len((held - poor) & kept) >= 0.97 * len(held - poor)
 
 
+def test_words_that_no_good_document_has_are_telling(spark):
+    # Made-up texts: "nitwit" is in 20 of 200 poor documents and in no good one.
+    rows = [("plain words " + ("nitwit" if i < 20 else "here"), i < 200) for i in range(800)]
+    model = fit_text_model(spark.createDataFrame(rows, "text string, poor boolean"))
+    with_word, without = model.evidence(pd.Series(["plain words nitwit", "plain words person"]))
+    assert with_word > without + 2
+
+
 def test_sparse_groups_lean_on_their_site(spark):
     rows = ([("bad", "x", 5.0)] * 400 + [("bad", "y", -5.0)] + [("fine", "x", -5.0)] * 400
             + [("mixed", None, e) for e in (5.0, -5.0) * 100] + [(None, None, -5.0)])
