@@ -3,6 +3,13 @@
 Each stage takes ``(spark, docs, root)``: the documents that the stages
 before it kept, and the folder that holds the other tables.  All stages but
 the last return the columns of ``documents``.
+
+Null and empty texts are judged like any other: by their layout and origin
+in the quality stage, and as copies of each other in the near-duplicate
+stage, which leaves one of them.  That stage also leaves one row of repeated
+rows.  Later stages keep null texts null and give them no tokens.  Documents
+without a language or source form groups of their own.  Empty tables pass
+through.
 """
 
 from __future__ import annotations
@@ -22,9 +29,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(others, "duplicates"), on="doc_id", how="left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, one with the smallest id; texts without words are one group."""
+    return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
