@@ -216,8 +216,8 @@ def poor_labels(labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are more likely good than poor, with their ``poor_probability``."""
-    return score(docs, poor_labels(labels)).where("poor_probability < 0.5")
+    """The documents that are not more likely poor than good, with their ``poor_probability``."""
+    return score(docs, poor_labels(labels)).where("poor_probability <= 0.5")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

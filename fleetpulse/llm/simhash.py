@@ -163,6 +163,28 @@ def near_duplicates(
     )
 
 
+def one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group one row with its smallest id stays.
+
+    Groups are those of :func:`near_duplicates`.  All texts without words
+    form one group.  Where an id repeats, each of its rows is judged by its
+    own text.
+    """
+    found = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_bits), "simhash-groups")
+    ids = found.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("first"))
+    settled = stored(ids.where((F.col("n") > 1) | (F.col("first") != F.col(id_col))), "simhash-others")
+    kept = docs.join(settled, on=id_col, how="left_anti").select(docs.columns)
+    repeated = settled.where("n > 1").select(id_col)
+    if repeated.isEmpty():
+        return kept
+    own_print = F.lower(F.lpad(F.hex(fingerprint_column(F.col(text_col), shingle_words)), 16, "0"))
+    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col, F.col("fingerprint").alias("_print")).distinct()
+    rows = docs.join(repeated, on=id_col, how="left_semi").withColumn("_print", own_print)
+    return kept.unionByName(rows.join(first, on=[id_col, "_print"]).dropDuplicates([id_col]).select(docs.columns))
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(table_path(root, "documents")))
