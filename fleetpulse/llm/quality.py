@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import erfc, sqrt
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,11 @@ from fleetpulse.sources.tables import table_path
 #: Labelled documents that the text model is fitted on, about; a sample by hash of the id if there are more.
 TRAINING_DOCUMENTS = 30_000
 #: Words are counted in this many hash buckets.
-WORD_BUCKETS = 1 << 18
-#: A word counts if its log odds differ by this much, and by this many standard errors in a likelihood-ratio test.
-LEAST_LOG_ODDS, LEAST_Z = 1.5, 4.0
+WORD_BUCKETS = 1 << 22
+#: A word counts if it is in this many labelled documents and its log odds differ by this much.
+LEAST_DOCUMENTS, LEAST_LOG_ODDS = 3, 1.5
+#: Of the words chosen by a likelihood-ratio test, about this share may differ by chance only.
+FALSE_FINDS = 0.05
 
 #: Layout traits: the share of these characters in the text, in steps that widen with the share.
 TRAITS = {
@@ -43,6 +46,8 @@ TRAITS = {
 _STEPS = np.array([0.0, 0.002, 0.01, 0.03, 0.06, 0.1, 0.2, 0.35, 0.6])
 #: One trait more: the share of words that repeat the word before them.
 _TRAITS = len(TRAITS) + 1
+#: Number under which documents are counted, after words and trait levels.
+TOTAL = WORD_BUCKETS + _TRAITS * (len(_STEPS) + 1)
 _TRAIT_TABLE = np.array([[c in chars for c in range(256)] for chars in TRAITS.values()])
 
 
@@ -97,37 +102,69 @@ def likelihood_ratio(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return 2 * (fit(counts, totals).sum(axis=0) - fit(counts.sum(axis=0), totals.sum(axis=0)))
 
 
+def beyond_chance(statistic: np.ndarray, false_finds: float = FALSE_FINDS) -> np.ndarray:
+    """Which likelihood ratios to believe, so that about a share of ``false_finds`` of them is due to chance.
+
+    This is the rule of Benjamini and Hochberg: the more words differ, the less each has to.
+    """
+    chance = np.array([erfc(sqrt(max(x, 0.0) / 2)) for x in statistic])
+    order = np.argsort(chance)
+    passed = np.flatnonzero(chance[order] <= false_finds * np.arange(1, len(order) + 1) / max(len(order), 1))
+    chosen = np.zeros(len(order), bool)
+    chosen[order[: passed[-1] + 1 if len(passed) else 0]] = True
+    return chosen
+
+
 def fit_text_model(labelled: DataFrame) -> TextModel:
-    """Fit on rows of ``text`` and ``poor`` (boolean), from counts of the documents that have each feature."""
+    """Fit on rows of ``text``, ``section`` and ``poor`` (boolean), from counts of the documents with each feature.
+
+    Words are tested among all documents and among those of each section, so
+    that a language with few documents has telling words too.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, WORD_BUCKETS + _TRAITS * (len(_STEPS) + 1) + 1), np.int64)
         for batch in batches:
-            poor = batch["poor"].to_numpy(dtype=np.int64)
-            for part in chunks(batch["text"]):
-                rows, buckets, levels = _words_and_traits(batch["text"].iloc[part])
-                pairs = np.unique(rows * WORD_BUCKETS + buckets)
-                np.add.at(totals, (poor[part][pairs // WORD_BUCKETS], pairs % WORD_BUCKETS), 1)
-                np.add.at(totals, (poor[part][:, None], WORD_BUCKETS + levels), 1)
-                np.add.at(totals, (poor[part], -1), 1)
-        seen = np.flatnonzero(totals.sum(axis=0))
-        yield pd.DataFrame({"feature": seen, "good": totals[0, seen], "poor": totals[1, seen]})
-
-    counts = (
-        labelled.select("text", "poor").mapInPandas(count, "feature long, good long, poor long")
-        .groupBy("feature").agg(F.sum("good").alias("good"), F.sum("poor").alias("poor")).toPandas()
-    )  # at most one row per bucket
-    traits = _TRAITS * (len(_STEPS) + 1)
-    table = np.zeros((2, WORD_BUCKETS + traits + 1))
-    table[:, counts["feature"]] = counts[["good", "poor"]].to_numpy().T
+            for section, docs in batch.groupby("section", dropna=False):
+                for part in chunks(docs["text"]):
+                    poor = docs["poor"].iloc[part].to_numpy(dtype=np.int64)
+                    rows, buckets, levels = _words_and_traits(docs["text"].iloc[part])
+                    pairs = np.unique(rows * WORD_BUCKETS + buckets)
+                    features = np.concatenate([pairs % WORD_BUCKETS, (WORD_BUCKETS + levels).ravel(), np.full(len(poor), TOTAL)])
+                    groups = np.concatenate([poor[pairs // WORD_BUCKETS], np.repeat(poor, _TRAITS), poor])
+                    seen, place = np.unique(features, return_inverse=True)
+                    n = np.bincount(place * 2 + groups, minlength=2 * len(seen)).reshape(-1, 2)
+                    yield pd.DataFrame({"section": section, "feature": seen, "good": n[:, 0], "poor": n[:, 1]})
+
+    found = (
+        labelled.select("text", F.coalesce("section", F.lit("")).alias("section"), "poor")
+        .mapInPandas(count, "section string, feature long, good long, poor long")
+        .groupBy("section", "feature").agg(F.sum("good").alias("good"), F.sum("poor").alias("poor"))
+    )
+    enough = (F.col("feature") >= WORD_BUCKETS) | (F.col("good") + F.col("poor") >= LEAST_DOCUMENTS)
+    # The labelled documents are a bounded sample, and so are their words.
+    sections = stored(found, "word-counts")
+    overall = sections.groupBy("feature").agg(F.sum("good").alias("good"), F.sum("poor").alias("poor")).where(enough).toPandas()
+    sections = sections.where(enough).toPandas()
+
+    size = _TRAITS * (len(_STEPS) + 1)
+    table = np.zeros((2, WORD_BUCKETS + size + 1))
+    table[:, overall["feature"]] = overall[["good", "poor"]].to_numpy().T
     total = table[:, -1:] + 1.0
-    rate = (table[:, :WORD_BUCKETS] + 0.5) / total
+    statistics, words = [], []
+    for group in (overall, *(g for _, g in sections.groupby("section"))):
+        counts, is_word = group[["good", "poor"]].to_numpy(dtype=float).T, group["feature"].to_numpy() < WORD_BUCKETS
+        statistics.append(likelihood_ratio(counts[:, is_word], counts[:, group["feature"].to_numpy() == TOTAL]))
+        words.append(group["feature"].to_numpy()[is_word])
+    words = np.concatenate(words)
+    words = np.unique(words[beyond_chance(np.concatenate(statistics))])
+    rate = (table[:, words] + 0.5) / total
     odds = np.log(rate[1] / rate[0])
-    sure = likelihood_ratio(table[:, :WORD_BUCKETS], table[:, -1:]) >= LEAST_Z**2
-    telling = (np.abs(odds) >= LEAST_LOG_ODDS) & sure
-    absent = np.where(telling, np.log((1 - rate[1].clip(max=0.999)) / (1 - rate[0].clip(max=0.999))), 0.0)
+    absent = np.log((1 - rate[1].clip(max=0.999)) / (1 - rate[0].clip(max=0.999)))
+    telling = np.abs(odds) >= LEAST_LOG_ODDS
+    weights = np.zeros(WORD_BUCKETS, np.float32)
+    weights[words[telling]] = (odds - absent)[telling]
     levels = (table[:, WORD_BUCKETS:-1] + 1.0) / total
-    return TextModel(np.where(telling, odds - absent, 0.0), np.log(levels[1] / levels[0]), float(absent.sum()))
+    return TextModel(weights, np.log(levels[1] / levels[0]), float(absent[telling].sum()))
 
 
 def _logit(share: Column) -> Column:
@@ -191,7 +228,7 @@ def score(
     share = TRAINING_DOCUMENTS / max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     # The sample is bounded, so it can go to every task; the texts stay where they are.
-    labelled = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), on=id_col)
+    labelled = docs.select(id_col, F.col(text_col).alias("text"), F.col(section_col).cast("string").alias("section")).join(F.broadcast(chosen), on=id_col)
     shared = docs.sparkSession.sparkContext.broadcast(fit_text_model(labelled))
 
     @F.pandas_udf("double")

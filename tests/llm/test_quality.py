@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.quality import fit_text_model, good_documents, origin_priors, poor_labels, score
+from fleetpulse.llm.quality import beyond_chance, fit_text_model, good_documents, origin_priors, poor_labels, score
 
 
 def corpus(spark, n=1200, seed=3):
@@ -35,12 +36,29 @@ def test_held_out_documents_are_judged_well(spark):
 
 def test_words_that_no_good_document_has_are_telling(spark):
     # Made-up texts: "nitwit" is in 20 of 200 poor documents and in no good one.
-    rows = [("plain words " + ("nitwit" if i < 20 else "here"), i < 200) for i in range(800)]
-    model = fit_text_model(spark.createDataFrame(rows, "text string, poor boolean"))
+    rows = [("plain words " + ("nitwit" if i < 20 else "here"), None, i < 200) for i in range(800)]
+    model = fit_text_model(spark.createDataFrame(rows, "text string, section string, poor boolean"))
     with_word, without = model.evidence(pd.Series(["plain words nitwit", "plain words person"]))
     assert with_word > without + 2
 
 
+def test_words_of_a_small_language_are_telling(spark):
+    # Made-up texts: "nitwit" is in 6 of the 12 poor documents of the small language.
+    rows = [(f"plain words {i}", "large", i % 2 == 0) for i in range(2000)]
+    rows += [(f"other speech {'nitwit' if i < 6 else i}", "small", i < 12) for i in range(200)]
+    model = fit_text_model(spark.createDataFrame(rows, "text string, section string, poor boolean"))
+    with_word, without = model.evidence(pd.Series(["other speech nitwit", "other speech person"]))
+    assert with_word > without + 1
+
+
+def test_share_of_chance_finds_is_bounded():
+    rng = np.random.default_rng(1)
+    chance, real = rng.standard_normal(20_000) ** 2, rng.standard_normal(500) + 6
+    chosen = beyond_chance(np.concatenate([chance, real**2]), 0.05)
+    assert chosen[20_000:].mean() > 0.95 and chosen[:20_000].sum() < 60
+    assert not beyond_chance(chance[:5], 0.0).any() and len(beyond_chance(chance[:0])) == 0
+
+
 def test_sparse_groups_lean_on_their_site(spark):
     rows = ([("bad", "x", 5.0)] * 400 + [("bad", "y", -5.0)] + [("fine", "x", -5.0)] * 400
             + [("mixed", None, e) for e in (5.0, -5.0) * 100] + [(None, None, -5.0)])
