@@ -25,7 +25,7 @@ WORD_PATTERN = r"[A-Za-zÀ-ÿ]+"
 #: Words need this many letters and occurrences, and a form must be this many times as frequent as its variant.
 LEAST_LETTERS, LEAST_COUNT, LEAST_RATIO = 6, 5, 5
 #: Symbols that letters are reduced to.
-SYMBOLS = 16
+SYMBOLS = 4
 #: Neighbours of reduced words that are made in one go.
 NEIGHBOURS_AT_ONCE = 2_000_000
 
@@ -39,10 +39,14 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def reduced(words: list[str]) -> np.ndarray:
-    """The symbols, 1 to ``SYMBOLS``, of words of one length: a row for each word."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
-    return (mix(letters) % np.uint64(SYMBOLS) + np.uint64(1)).reshape(len(words), -1)
+def letter_codes(words: list[str]) -> np.ndarray:
+    """The code points of words of one length: a row for each word."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64).reshape(len(words), -1)
+
+
+def reduced(codes: np.ndarray) -> np.ndarray:
+    """The symbol, 1 to ``SYMBOLS``, of each letter; the seed gives frequent letters different symbols."""
+    return mix(codes, 6) % np.uint64(SYMBOLS) + np.uint64(1)
 
 
 def reduced_keys(symbols: np.ndarray) -> np.ndarray:
@@ -90,30 +94,39 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` holds distinct words: ``id`` (long), ``word``.
     """
 
-    def by_length(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def by_length(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for _, rows in batch.groupby(batch["word"].str.len()):
             for start in range(0, len(rows), 2_000):
                 part = rows.iloc[start : start + 2_000]
-                yield part["id"].to_numpy(), reduced(part["word"].tolist())
+                codes = letter_codes(part["word"].tolist())
+                present = np.bitwise_or.reduce(np.uint64(1) << (codes & np.uint64(63)), axis=1)
+                yield part["id"].to_numpy(), present.view(np.int64), reduced(codes)
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, symbols in by_length(batch):
-                yield pd.DataFrame({"near_id": ids, "key": reduced_keys(symbols).view(np.int64)})
+            for ids, letters, symbols in by_length(batch):
+                yield pd.DataFrame({"near_id": ids, "near_letters": letters, "key": reduced_keys(symbols).view(np.int64)})
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, symbols in by_length(batch):
+            for ids, letters, symbols in by_length(batch):
                 for keys in neighbour_keys(symbols):
                     keys.sort(axis=1)
                     new = np.ones(keys.shape, bool)
                     new[:, 1:] = keys[:, 1:] != keys[:, :-1]
-                    yield pd.DataFrame({"id": np.repeat(ids, new.sum(axis=1)), "key": keys[new].view(np.int64)})
+                    times = new.sum(axis=1)
+                    yield pd.DataFrame({
+                        "id": np.repeat(ids, times), "letters": np.repeat(letters, times), "key": keys[new].view(np.int64)
+                    })
 
     texts = words.select("id", "word")
-    met = texts.mapInPandas(around, "id long, key long").join(texts.mapInPandas(own, "near_id long, key long"), "key")
+    met = texts.mapInPandas(around, "id long, letters long, key long").join(
+        texts.mapInPandas(own, "near_id long, near_letters long, key long"), "key"
+    )
+    # One edit takes at most one letter out of a word and brings at most one in.
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
     return (
-        met.where("id != near_id").select("id", "near_id").distinct()
+        met.where(alike & (F.col("id") != F.col("near_id"))).select("id", "near_id").distinct()
         .join(texts, "id").join(texts.toDF("near_id", "near_word"), "near_id")
         .where(F.levenshtein("word", "near_word", 1) == 1).select("id", "near_id")
     )

@@ -54,7 +54,7 @@ def test_chains_of_forms_lead_to_one_root(spark):
 
 
 def test_neighbour_keys_hold_every_edit(monkeypatch):
-    symbols = np.array([[1, 2, 2, 16], [3, 3, 3, 3]], np.uint64)
+    symbols = np.array([[1, 2, 2, 4], [3, 3, 3, 3]], np.uint64)
     key = lambda row: spelling.reduced_keys(np.array([row], np.uint64))[0]
     for at_once in (2_000_000, 1):
         monkeypatch.setattr(spelling, "NEIGHBOURS_AT_ONCE", at_once)
@@ -62,8 +62,8 @@ def test_neighbour_keys_hold_every_edit(monkeypatch):
         for row, keys in zip(symbols.tolist(), made):
             edits = {tuple(row)}
             for i in range(5):
-                edits |= {(*row[:i], c, *row[i:]) for c in range(1, 17)}
-                edits |= {(*row[:i], *row[i + 1 :])} | {(*row[:i], c, *row[i + 1 :]) for c in range(1, 17)} if i < 4 else set()
+                edits |= {(*row[:i], c, *row[i:]) for c in range(1, spelling.SYMBOLS + 1)}
+                edits |= {(*row[:i], *row[i + 1 :])} | {(*row[:i], c, *row[i + 1 :]) for c in range(1, spelling.SYMBOLS + 1)} if i < 4 else set()
             assert {key(e) for e in edits} == set(keys)
 
 
