@@ -1,21 +1,20 @@
 """Documents with equal texts, found by naming blocks.
 
-Every text is cut into blocks of a fixed size.  The distinct blocks are
-sorted and numbered, so that equal blocks have equal names and different
+Every text is cut into blocks of a fixed size.  The blocks are sorted
+and numbered, so that equal blocks have equal names and different
 blocks never do.  Then neighbouring names are paired and the pairs named in
 the same way, again and again, until one name is left for each document.
 Two documents have the same last name exactly if their texts are equal: no
 checksum is trusted.
 
-Texts are shuffled once as blocks to be numbered and once to receive their
-numbers; all later steps move whole numbers only.  Copies fold together
-before a shuffle, and names that very many rows wait for are sent out in
-several copies, each to its own share of the rows.
+Texts are shuffled once, as blocks; all later steps move whole numbers only.
+Blocks or names that very many rows share are split: each part is named by
+itself, and the names of the parts are made one afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.session import stored
@@ -25,6 +24,8 @@ from fleetpulse.sources.tables import table_path
 BLOCK_BYTES = 4_096
 #: Rows with one key that a task joins, about; more are split.
 SHARE_ROWS = 50_000
+#: Values are dealt to this many buckets by hash and numbered within each; a name holds both numbers.
+BUCKETS = 1 << 31
 
 
 def one_space(text: Column) -> Column:
@@ -32,28 +33,52 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _busy(rows: DataFrame, key: str, share_rows: int) -> DataFrame:
+    """Hashes of the keys with more than ``share_rows`` rows, and the parts to split them into."""
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("n"))
+    # At most one row for each share_rows rows.  A chance meeting of two hashes only splits one key too many.
+    return counts.where(F.col("n") > share_rows).select("_hash", F.ceil(F.col("n") / share_rows).cast("int").alias("_parts"))
+
+
+def _parted(rows: DataFrame, key: str, share_rows: int, busy: DataFrame | None = None) -> DataFrame:
+    """Add ``_parts``, how many parts the rows with this key are split into, and ``_part``, the row's own."""
+    busy = _busy(rows, key, share_rows) if busy is None else busy
+    known = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(busy), "_hash", "left").drop("_hash")
+    return known.withColumn("_parts", F.coalesce("_parts", F.lit(1))).withColumn("_part", F.pmod(F.xxhash64("doc"), F.col("_parts")).cast("int"))
+
+
 def join_split(rows: DataFrame, values: DataFrame, key: str, share_rows: int = SHARE_ROWS) -> DataFrame:
     """Inner join of many ``rows`` with the one row of ``values`` for their ``key``, hot keys split over tasks.
 
     ``rows`` needs a column ``doc`` besides, by which hot keys are split.
     """
-    # Keys are told apart by hash here; a chance meeting only splits one key too many.
-    busy = (
-        rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > share_rows).select("_hash", F.ceil(F.col("n") / share_rows).cast("int").alias("_parts"))
-    )  # at most one row for each share_rows rows
-    split = lambda df: df.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(busy), "_hash", "left")
-    parts = F.coalesce("_parts", F.lit(1))
-    left = split(rows).withColumn("_part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
-    right = split(values).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return left.drop("_hash", "_parts").join(right.drop("_hash", "_parts"), [key, "_part"]).drop("_part")
+    busy = _busy(rows, key, share_rows)
+    left = _parted(rows, key, share_rows, busy).drop("_parts")
+    every = values.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(busy), "_hash", "left").drop("_hash")
+    right = every.withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
+    return left.join(right, [key, "_part"]).drop("_part")
 
 
-def named(rows: DataFrame, key: str) -> DataFrame:
-    """Replace the column ``key`` by ``name``: one whole number for each distinct value."""
-    # Sorted within hash partitions, distinct values have the same place, hence number, in every attempt of a task.
-    names = rows.select(key).distinct().sortWithinPartitions(key).withColumn("name", F.monotonically_increasing_id())
-    return join_split(rows, names, key).drop(key)
+def named(rows: DataFrame, key: str, share_rows: int = SHARE_ROWS) -> DataFrame:
+    """Replace the column ``key`` by ``name``: one whole number for each distinct value.
+
+    ``rows`` needs a column ``doc`` besides, by which hot keys are split.
+    """
+    parted = _parted(rows, key, share_rows).withColumn("_bucket", F.pmod(F.xxhash64(key, "_part"), F.lit(BUCKETS)))
+    order = Window.partitionBy("_bucket").orderBy(key)
+    first_of_split = (F.col("_parts") > 1) & ~F.lag(key).over(order).eqNullSafe(F.col(key))
+    found = stored(
+        parted.withColumns({
+            "name": F.col("_bucket") * (1 << 32) + F.dense_rank().over(order),
+            "_split": F.when(first_of_split, F.col(key)),
+        }).drop(key, "_part", "_parts", "_bucket"),
+        "names",
+    )
+    # Each part of a split key was named by itself; the smallest name stands for all.
+    parts = found.where("_split is not null").select("_split", "name").distinct()
+    one = parts.groupBy("_split").agg(F.min("name").alias("_one"))
+    renamed = parts.join(one, "_split").where("name != _one").select("name", "_one")  # few, as busy keys are
+    return found.drop("_split").join(F.broadcast(renamed), "name", "left").withColumn("name", F.coalesce("_one", "name")).drop("_one")
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -68,7 +93,7 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         "doc", F.posexplode(F.transform(starts, lambda at: F.substring("content", at + 1, F.lit(block_bytes)))).alias("at", "block"),
         (F.floor((F.octet_length("content") - 1) / block_bytes) + 1).alias("left"),
     )
-    rows = stored(named(blocks, "block"), "block-names")
+    rows = named(blocks, "block")
     finished, level = [], 0
     while True:
         # Names of one level are compared only with each other.
@@ -80,7 +105,7 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         pairs = rows.groupBy("doc", F.floor(F.col("at") / 2).alias("at"), F.ceil(F.col("left") / 2).alias("left")).agg(
             F.struct(F.max(F.when(~second, F.col("name"))).alias("a"), F.max(F.when(second, F.col("name"))).alias("b")).alias("pair")
         )
-        rows, level = stored(named(stored(pairs, "name-pairs"), "pair"), "block-names"), level + 1
+        rows, level = named(stored(pairs, "name-pairs"), "pair"), level + 1
     found = finished[0]
     for more in finished[1:]:
         found = found.unionByName(more)

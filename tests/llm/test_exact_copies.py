@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.exact_copies import equal_texts, join_split, text_identities
+from fleetpulse.llm.exact_copies import equal_texts, join_split, named, text_identities
 
 
 def plain_groups(rows):
@@ -44,6 +44,8 @@ def test_hot_keys_are_split_without_loss(spark):
     joined = join_split(rows, values, "key", share_rows=100)
     assert joined.columns == ["key", "doc", "value"]
     assert joined.count() == 1000 == joined.select("doc").distinct().count()
+    names = named(rows.withColumn("was", F.col("key")), "key", share_rows=100).groupBy("was").agg(F.min("name").alias("a"), F.max("name").alias("b"))
+    assert names.count() == 101 == names.where("a = b").select("a").distinct().count()
 
 
 def test_missing_ids_and_empty_table(spark):
