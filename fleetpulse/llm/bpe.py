@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.memory import give_back
 from fleetpulse.llm.words import chunks
 from fleetpulse.sources.tables import table_path
 
@@ -152,9 +153,15 @@ def _encode_batch(codec: Codec, texts: pd.Series) -> list[bytes]:
         gc.enable()
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
+@contextmanager
+def _codec(definition: str) -> Iterator[Codec]:
+    """A codec for one task; what it remembers does not stay in the worker."""
+    codec = Codec(definition)
+    try:
+        yield codec
+    finally:
+        codec.__dict__.clear()
+        give_back()
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -174,9 +181,9 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
-        for texts in batches:
-            yield pd.Series(_encode_batch(codec, texts), dtype=object)
+        with _codec(shared.value) as codec:
+            for texts in batches:
+                yield pd.Series(_encode_batch(codec, texts), dtype=object)
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
@@ -187,9 +194,9 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
-        for batch in batches:
-            yield pd.Series([None if i is None else codec.decode(i) for i in batch], dtype=object)
+        with _codec(shared.value) as codec:
+            for batch in batches:
+                yield pd.Series([None if i is None else codec.decode(i) for i in batch], dtype=object)
 
     return texts(ids)
 
@@ -200,10 +207,10 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.pandas_udf("ids binary, decoded string")
     def trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(shared.value)
-        for texts in batches:
-            ids = _encode_batch(codec, texts)
-            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
+        with _codec(shared.value) as codec:
+            for texts in batches:
+                ids = _encode_batch(codec, texts)
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
     return docs.withColumn("trip", trip("text"))
 
