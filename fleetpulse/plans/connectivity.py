@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.time import clock_is_set
-from fleetpulse.operators import cohorts, fleet, graph, heartbeats as hb, outages
-from fleetpulse.session import stored, use_utc
+from fleetpulse.operators import cohorts, fleet, graph, heartbeats as hb, incidents, outages
+from fleetpulse.session import stored, use_utc, work_dir
 from fleetpulse.sources import tables
 
 
@@ -112,6 +112,20 @@ def outage_oven_activity(spark: SparkSession, root: str) -> DataFrame:
     return fleet.oven_activity(stored(silences, "silences"), tables.machine_events(spark, root))
 
 
+def shared_gateway_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Long gateway silences, with how many others overlapped and how many began and ended together."""
+    return incidents.shared_outages(incidents.typed_silences(_beats(spark, root)))
+
+
+def gateway_unusual_hours(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hours in which a gateway beat far less or more than usual; the usual beats are kept as a table in ``out``."""
+    hours = stored(incidents.hourly_beats(_beats(spark, root)), "gateway-hours")
+    out = out or work_dir(spark, "expected-beats")
+    expected = incidents.expected_beats(hours)
+    expected.write.mode("overwrite").parquet(out)
+    return incidents.unusual_hours(hours, spark.read.schema(expected.schema).parquet(out))
+
+
 def device_silent_days(spark: SparkSession, root: str) -> DataFrame:
     """Days when a device was silent although its gateway was beating."""
     return fleet.device_silent_days(_beats(spark, root))

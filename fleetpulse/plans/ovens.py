@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from fleetpulse.operators import machines as m
+from fleetpulse.operators import incidents, machines as m
 from fleetpulse.session import use_utc, work_dir
 from fleetpulse.sources import sinks, tables
 
@@ -161,6 +161,11 @@ def approx_cook_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return m.approx_cook_duration_quantiles(m.cook_start_events(_events(spark, root)))
 
 
+def oven_fault_lead_up(spark: SparkSession, root: str) -> DataFrame:
+    """Every oven fault with the last cook before it and that cook's pauses."""
+    return incidents.fault_lead_up(_events(spark, root))
+
+
 def _report_out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else work_dir(spark, name)
 
