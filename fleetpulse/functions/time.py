@@ -76,6 +76,12 @@ def clock_is_set(t: str | Column) -> Column:
     return F.year(_col(t)) != 1970
 
 
+def set_clock(time_text: str | Column = "timestamp") -> Column:
+    """The instant in a time text; NULL if there is none or it lies in 1970, where unset clocks start."""
+    t = parse_instant(time_text)
+    return F.when(clock_is_set(t), t)
+
+
 def typed_id(c: str | Column) -> Column:
     """An id without the upper case and outer spaces that people and some firmware put into it."""
     return F.lower(F.trim(_col(c)))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import clock_is_set, parse_instant, typed_id
+from fleetpulse.functions.time import set_clock, typed_id
 from fleetpulse.operators.machines import cook_pause_resume_events, cook_start_events, oven_state_events
 from fleetpulse.operators.outages import OUTAGE_SECONDS, epoch_seconds, gateway_silences
 from fleetpulse.session import stored
@@ -16,12 +16,6 @@ from fleetpulse.session import stored
 TOGETHER_SECONDS = 600
 
 
-def set_clock(time_text: str = "timestamp") -> Column:
-    """The instant in a time text; NULL if there is none or it lies in 1970, where unset clocks start."""
-    t = parse_instant(time_text)
-    return F.when(clock_is_set(t), t)
-
-
 def typed_silences(heartbeats: DataFrame, threshold: int = OUTAGE_SECONDS) -> DataFrame:
     """Long silences per gateway, whichever way its id was typed: ``gateway, silent_from, silent_to, silent_seconds``."""
     beats = heartbeats.where(set_clock().isNotNull()).withColumn("em_id", typed_id("em_id"))

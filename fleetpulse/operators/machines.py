@@ -56,6 +56,11 @@ def is_cook_start() -> Column:
     return F.coalesce(_has_payload("op", "op_id", ["cook_start"]), F.lit(False))
 
 
+def is_fault() -> Column:
+    """Whether a machine event reports an oven's fault."""
+    return F.coalesce(_has_payload("op", "op_id", ["oven_state"]) & (_p("state") == "fault"), F.lit(False))
+
+
 def oven_state_events(machine_events: DataFrame) -> DataFrame:
     """Oven state changes: ``event, op_id, cook_chamber, state`` + header."""
     return _payload_rows(machine_events, "op", "op_id", ["oven_state"]).select(

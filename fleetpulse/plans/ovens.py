@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from fleetpulse.operators import incidents, machines as m
+from fleetpulse.operators import incidents, machines as m, oven_health
 from fleetpulse.session import use_utc, work_dir
 from fleetpulse.sources import sinks, tables
 
@@ -166,6 +166,21 @@ def oven_fault_lead_up(spark: SparkSession, root: str) -> DataFrame:
     return incidents.fault_lead_up(_events(spark, root))
 
 
+def oven_fault_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of ovens of each generation that run on without a fault, by days in service."""
+    return oven_health.fault_survival(_events(spark, root), tables.device_types(spark, root))
+
+
+def oven_cook_time_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days on which an oven's cook times kept one level."""
+    return oven_health.cook_time_shifts(_events(spark, root))
+
+
+def oven_energy_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Energy that ovens use per hour in each state."""
+    return oven_health.energy_by_state(_events(spark, root))
+
+
 def _report_out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else work_dir(spark, name)
 
