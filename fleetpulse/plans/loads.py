@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DateType,
+    DecimalType,
     LongType,
     StringType,
     StructField,
@@ -288,26 +289,60 @@ def presence_late_merge(spark: SparkSession, root: str, out: str | None = None)
 
 # ---------------------------------------------------------------- merges by storage day
 
-MERGED_SCHEMA = StructType([StructField("arrived", StringType()), StructField("rows", LongType())])
+MERGED_SCHEMA = StructType(
+    [
+        StructField("arrived", StringType()),
+        StructField("rows", LongType()),
+        StructField("checksum", DecimalType(38, 0)),
+        StructField("merge", LongType()),
+    ]
+)
 
 
-def merge_new_days(
-    heartbeats: DataFrame, out: str, merge: Callable[[DataFrame, str], None], days_per_merge: int = 7
-) -> None:
-    """Call ``merge`` on the storage days that are new or have gained rows since they were merged into ``out``.
+def merge_new_days(heartbeats: DataFrame, out: str, merge: Callable[[DataFrame, str], None]) -> None:
+    """Call ``merge`` once on all storage days that are new or have changed since they were merged into ``out``.
 
-    Storage days only gain rows, so a day's row count tells whether it has changed.
+    A day has changed if its number of rows or the sum of their hashes has.
     """
     spark = heartbeats.sparkSession
-    counts = heartbeats.groupBy(arrival_day().alias("arrived")).agg(F.count(F.lit(1)).alias("rows"))
-    merged = _read_or_empty(spark, f"{out}/merged", MERGED_SCHEMA)
-    changed = sorted(tuple(r) for r in counts.join(merged, on=["arrived", "rows"], how="left_anti").collect())
-    for i in range(0, len(changed), days_per_merge):
-        part = changed[i : i + days_per_merge]
-        days = [day for day, _ in part]
-        filed = F.col("blob_hour").isNull() if "none" in days else F.lit(False)
-        merge(heartbeats.where(tables.in_folders(map(tables.day_folder, days)) | filed), out)
-        spark.createDataFrame(part, MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/merged")
+    hashed = F.xxhash64("message_type", "em_id", "device_id", "timestamp").cast("decimal(20,0)")
+    now = heartbeats.groupBy(arrival_day().alias("arrived")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(hashed).cast("decimal(38,0)").alias("checksum")
+    )
+    ledger = _read_or_empty(spark, f"{out}/merged", MERGED_SCHEMA)
+    merged = ledger.groupBy("arrived").agg(F.max_by(F.struct("rows", "checksum"), "merge").alias("newest"))
+    changed = now.join(merged.select("arrived", "newest.*"), on=["arrived", "rows", "checksum"], how="left_anti").collect()
+    if not changed:
+        return
+    days = [r.arrived for r in changed]
+    filed = F.col("blob_hour").isNull() if "none" in days else F.lit(False)
+    merge(heartbeats.where(tables.in_folders(map(tables.day_folder, days)) | filed), out)
+    number = (ledger.agg(F.max("merge")).first()[0] or 0) + 1
+    entries = [(*r, number) for r in changed]
+    spark.createDataFrame(entries, MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/merged")
+
+
+def _replace(rows: DataFrame, path: str, keys: list[str], replaced: DataFrame) -> None:
+    """Write the partitions of ``rows``, and empty those in ``replaced`` that no longer have any.
+
+    An emptied partition holds one row of nulls, which :func:`_read_rows` skips.
+    """
+    emptied = replaced.join(rows.select(*keys).distinct(), keys, "left_anti")
+    sinks.write_dynamic(rows.unionByName(emptied, allowMissingColumns=True).hint("rebalance", *keys), path, keys)
+
+
+def _read_rows(spark: SparkSession, path: str, schema: StructType, filled: str) -> DataFrame:
+    """Rows of a table written by :func:`_replace`; ``filled`` is a column that is null in emptied partitions only."""
+    return _read_or_empty(spark, path, schema).where(F.col(filled).isNotNull())
+
+
+def _replace_arrived(beats: DataFrame, messages: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Replace the beats of the storage days in ``messages``; returns every event ``day`` that had or has some."""
+    arrived = messages.select(arrival_day().alias("arrived")).distinct()
+    held = _read_or_empty(messages.sparkSession, path, schema).select("day", "arrived").distinct()
+    before = stored(held.join(arrived, "arrived", "left_semi"), "replaced-days")
+    _replace(beats, path, ["day", "arrived"], before)
+    return stored(beats.select("day").union(before.select("day")).distinct(), "event-days")
 
 
 # ---------------------------------------------------------------- incremental outages
@@ -365,22 +400,21 @@ def merge_outages(messages: DataFrame, out: str, threshold: int = outages.OUTAGE
         .withColumn("day", utc_date_text("t"))
     )
     beats = stored(beats, "arrived-beats").where(F.col("day").isNotNull())
-    sinks.write_dynamic(beats.hint("rebalance", "day", "arrived"), f"{out}/beats", ["day", "arrived"])
-    days = [r.day for r in beats.select("day").distinct().collect()]
+    dates = _replace_arrived(beats, messages, f"{out}/beats", BEATS_SCHEMA)
+    days = [r.day for r in dates.collect()]
     if not days:
         return
-    touched = _read_or_empty(spark, f"{out}/beats", BEATS_SCHEMA).where(F.col("day").isin(days))
+    touched = _read_rows(spark, f"{out}/beats", BEATS_SCHEMA, "t").where(F.col("day").isin(days))
     spans = stored(outages.series_spans(touched, "day"), "spans")
-    sinks.write_dynamic(spans.hint("rebalance", "day"), f"{out}/spans", ["day"])
+    _replace(spans, f"{out}/spans", ["day"], dates)
     points = stored(outages.outage_points(spans, threshold, open_ends=True), "points")
-    inspected = outages.inspect_points(touched, points, "day")
-    sinks.write_dynamic(inspected.hint("rebalance", "day"), f"{out}/points", ["day"])
+    _replace(outages.inspect_points(touched, points, "day"), f"{out}/points", ["day"], dates)
 
 
 def read_outages(spark: SparkSession, out: str, threshold: int = outages.OUTAGE_SECONDS) -> DataFrame:
     """The current outage periods, from the stored summaries of all days."""
-    spans = _read_or_empty(spark, f"{out}/spans", SPANS_SCHEMA)
-    inspected = _read_or_empty(spark, f"{out}/points", POINTS_SCHEMA)
+    spans = _read_rows(spark, f"{out}/spans", SPANS_SCHEMA, "first_t")
+    inspected = _read_rows(spark, f"{out}/points", POINTS_SCHEMA, "at")
     return outages.periods_at_points(outages.outage_points(spans, threshold), inspected, threshold)
 
 
@@ -415,17 +449,17 @@ def merge_device_stays(messages: DataFrame, out: str) -> None:
     """
     beats = stays.device_beats(messages, also={"arrived": arrival_day()}).withColumn("day", utc_date_text("valid_from"))
     beats = stored(beats, "device-beats")
-    sinks.write_dynamic(beats.hint("rebalance", "day", "arrived"), f"{out}/beats", ["day", "arrived"])
-    days = [r.day for r in beats.select("day").distinct().collect()]
+    dates = _replace_arrived(beats, messages, f"{out}/beats", DEVICE_BEATS_SCHEMA)
+    days = [r.day for r in dates.collect()]
     if days:
-        touched = _read_or_empty(messages.sparkSession, f"{out}/beats", DEVICE_BEATS_SCHEMA).where(F.col("day").isin(days))
-        daily = stays.daily_stays(touched.drop("arrived").distinct())
-        sinks.write_dynamic(daily.hint("rebalance", "day"), f"{out}/stays", ["day"])
+        held = _read_rows(messages.sparkSession, f"{out}/beats", DEVICE_BEATS_SCHEMA, "valid_from")
+        touched = held.where(F.col("day").isin(days)).drop("arrived").distinct()
+        _replace(stays.daily_stays(touched), f"{out}/stays", ["day"], dates)
 
 
 def read_gateway_history(spark: SparkSession, out: str) -> DataFrame:
     """The current history of all devices, from the stored stays of all days."""
-    return stays.gateway_history(_read_or_empty(spark, f"{out}/stays", STAYS_SCHEMA))
+    return stays.gateway_history(_read_rows(spark, f"{out}/stays", STAYS_SCHEMA, "valid_from"))
 
 
 def device_gateway_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

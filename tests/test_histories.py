@@ -44,11 +44,11 @@ def test_history_is_the_same_for_late_and_repeated_days(spark, scratch):
         "device_id", "gateway",
         *[F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias(c) for c in ("valid_from", "valid_to", "last_beat")],
     )
-    merge = lambda df, days: loads.merge_new_days(df, scratch, loads.merge_device_stays, days_per_merge=days)
+    merge = lambda df: loads.merge_new_days(df, scratch, loads.merge_device_stays)
     early = beats.where(F.col("timestamp") < text(2000))
-    merge(early.where("blob_hour >= '2025/10/16'"), 1)
-    merge(early, 2)
-    merge(beats, 1)
+    merge(early.where("blob_hour >= '2025/10/16'"))
+    merge(early)
+    merge(beats)
     loads.merge_device_stays(beats.where("blob_hour < '2025/10/16'"), scratch)
     assert rows_of(in_text(loads.read_gateway_history(spark, scratch))) == sorted(want, key=str)
     whole = stays.gateway_history(stays.device_beats(beats))

@@ -294,13 +294,28 @@ def test_incremental_outages_with_late_and_repeated_days(spark, odd, scratch):
 
     beats = tables.heartbeats(spark, odd).persist()
     early = beats.where(F.pmod(F.hash("timestamp"), F.lit(3)) > 0)
-    loads.merge_new_days(early.where(F.col("blob_hour") > "2025/10/15"), scratch, loads.merge_outages, days_per_merge=9)
-    loads.merge_new_days(early, scratch, loads.merge_outages, days_per_merge=30)
-    loads.merge_new_days(beats, scratch, loads.merge_outages, days_per_merge=30)
+    loads.merge_new_days(early.where(F.col("blob_hour") > "2025/10/15"), scratch, loads.merge_outages)
+    loads.merge_new_days(early, scratch, loads.merge_outages)
+    loads.merge_new_days(beats, scratch, loads.merge_outages)
     loads.merge_outages(beats.where(F.col("blob_hour").startswith("2025/10/12")), scratch)
     assert rows_of(loads.read_outages(spark, scratch)) == rows_of(outages.disconnect_periods(beats))
 
 
+def test_a_corrected_day_with_as_many_rows_changes_stored_tables(spark, odd, scratch):
+    beats = tables.heartbeats(spark, odd).persist()
+    wrong = beats.where(F.col("blob_hour") <= "2025/10/16").withColumns({
+        "em_id": F.when(F.col("blob_hour") > "2025/10/12", F.lit("gw wrong")).otherwise(F.col("em_id")),
+        "timestamp": F.when(F.col("blob_hour") > "2025/10/14", F.lit("2024-02-03T00:00:00Z")).otherwise(F.col("timestamp")),
+    })
+    right = beats.where(F.col("blob_hour") <= "2025/10/16")
+    for merge, read in ((loads.merge_outages, loads.read_outages), (loads.merge_device_stays, loads.read_gateway_history)):
+        out, clean = f"{scratch}/{merge.__name__}", f"{scratch}/{merge.__name__}-clean"
+        loads.merge_new_days(right, clean, merge)
+        for version in (right, wrong, right):
+            loads.merge_new_days(version, out, merge)
+            assert (rows_of(read(spark, out)) == rows_of(read(spark, clean))) == (version is right)
+
+
 def test_extra_fields_survive_extracts_and_layouts(spark, sf001, scratch):
     root = os.path.join(scratch, "data")
     tables.heartbeats(spark, sf001).withColumn("site", F.lit("x")).write.parquet(f"{root}/heartbeats.parquet")
