@@ -1,11 +1,14 @@
 """Main text of web pages, with each site's templates removed.
 
-Site furniture is found in two ways.  Elements that say what they are, by
-tag, role or class, are skipped.  The rest is found by recurrence: the
-subtree of every element outside the article is hashed, hashes are counted
-over the pages of each host, and subtrees that recur on many different pages
-of the host are its template.  Articles themselves are never judged by
+Site furniture is found by recurrence.  The subtree of every element outside
+the article is hashed twice, whole and without its words, and the hashes are
+counted over the pages of each host.  What recurs on many different pages of
+the host is its template, whether its words stay the same, as in menus and
+notices, or change, as in adverts.  Articles themselves are never judged by
 recurrence, so copied articles stay whole.
+
+Elements that say what they are, by tag, role or class, are skipped on any
+page, since many hosts have too few pages for anything to recur.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ from pyspark.sql import functions as F
 from fleetpulse.session import stored
 from fleetpulse.sources.tables import table_path
 
-#: A subtree is template if it is on this many pages of its host, and on this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
+#: A subtree is template if it is on this many pages of its host and on this share of them, or on very many pages.
+TEMPLATE_PAGES, TEMPLATE_SHARE, MANY_PAGES = 5, 0.1, 100
+#: An element without class or id is known by its shape if it holds this many others.
+SHAPE_ELEMENTS = 4
+#: A block of so many words is running text, which no shape marks as template.
+RUNNING_WORDS = 30
 
 _NAME = r"[a-zA-Z][^\s/>]*"
 _REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
@@ -58,44 +65,66 @@ class _Open:
     start: int
     furniture: bool
     in_article: bool
+    first_block: int
+    first_mark: int
+
+
+def _labels(attributes: str) -> str:
+    """The classes and id of an element, as written."""
+    return " ".join(filter(None, (g for m in _CLASSES.findall(attributes) for g in m))) if "=" in attributes else ""
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(name: str, attributes: str, labels: str, in_article: bool, parts_count: bool) -> bool:
+    """Whether an element says that it is furniture; parts of compound class names count only if ``parts_count``."""
     if name in _FURNITURE or name == "header" and not in_article:
         return True
     if "=" not in attributes or name in ("html", "body", *_CONTENT):
         return False
-    words = " ".join(filter(None, (g for m in _CLASSES.findall(attributes) for g in m))).lower()
-    return bool(_ROLES.search(attributes)) or not _FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    words = re.split(r"[^a-z]+", labels.lower()) if parts_count else labels.lower().split()
+    return bool(_ROLES.search(attributes)) or not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _hash(content: str, seed: int) -> int:
+    return xxhash.xxh64_intdigest(content.encode("utf-8", "replace"), seed) - (1 << 63)
 
 
 def read_page(html: str | None, template: Collection[int] = ()) -> tuple[list[str], list[int]]:
-    """The text blocks of a page, and the hashes of the subtrees outside its article.
+    """The text blocks of a page, and the hashes of the subtrees outside its article, whole and by shape.
 
-    Subtrees whose hash is in ``template`` give no blocks.  Unclosed
-    elements end with the element around them.
+    Subtrees whose hash is in ``template`` give no blocks.  Shapes count only
+    on pages with an article, and never for elements that hold a main heading
+    or running text.  Unclosed elements end with the element around them.
     """
     html = html or ""
+    has_article = any(f"<{name}" in html or f"<{name.upper()}" in html for name in _CONTENT)
     stack: list[_Open] = []
-    blocks: list[tuple[int, str]] = []  # where each block starts, for dropping templates
+    blocks: list[tuple[bool, str]] = []  # whether each block is of the article, and its text
     hashes: list[int] = []
+    marks: list[str] = []  # tags and labels outside the article, in order
+    cut: list[tuple[int, int]] = []  # blocks of templates
+    cut_by_shape: list[tuple[int, int]] = []
     text: list[str] = []
-    block_start = at = 0
+    at = 0
 
     def end_block() -> None:
         block = " ".join(unescape("".join(text)).split())
         if block:
-            blocks.append((block_start, block))
+            blocks.append((bool(stack and stack[-1].in_article), block))
         text.clear()
 
     def close(element: _Open, end: int) -> None:
-        if element.name in _BLOCKS and not element.furniture and not element.in_article and element.name not in ("html", "body"):
-            found = xxhash.xxh64_intdigest(html[element.start : end].encode("utf-8", "replace")) - (1 << 63)
-            hashes.append(found)
-            if found in template:
-                end_block()
-                while blocks and blocks[-1][0] >= element.start:
-                    blocks.pop()
+        if element.name not in _BLOCKS or element.furniture or element.in_article or element.name in ("html", "body"):
+            return
+        end_block()
+        inside = element.first_block, len(blocks)
+        hashes.append(_hash(html[element.start : end], 0))
+        if hashes[-1] in template:
+            cut.append(inside)
+        shape = marks[element.first_mark :]
+        if (" " in shape[0] or len(shape) > SHAPE_ELEMENTS) and "h1" not in shape:
+            hashes.append(_hash("/".join(shape), 1))
+            if hashes[-1] in template:
+                cut_by_shape.append(inside)
 
     for token in _TOKEN.finditer(html):
         if not (stack and stack[-1].furniture):
@@ -106,7 +135,6 @@ def read_page(html: str | None, template: Collection[int] = ()) -> tuple[list[st
             continue
         if name in _BLOCKS:
             end_block()
-            block_start = token.start()
         elif name == "br":
             text.append(" ")
         if token[2]:
@@ -119,14 +147,23 @@ def read_page(html: str | None, template: Collection[int] = ()) -> tuple[list[st
                 close(stack.pop(), token.start())
             above = stack[-1] if stack else None
             inside = bool(above and above.in_article) or name in _CONTENT
-            furniture = bool(above and above.furniture) or _is_furniture(name, token[4], inside)
-            stack.append(_Open(name, token.start(), furniture, inside))
+            labels = _labels(token[4])
+            furniture = bool(above and above.furniture) or _is_furniture(
+                name, token[4], labels, inside, has_article and not inside
+            )
+            stack.append(_Open(name, token.start(), furniture, inside, len(blocks), len(marks)))
+            if not inside:
+                marks.append(f"{name} {labels}" if labels else name)
     if not (stack and stack[-1].furniture):
         text.append(html[at:])
     while stack:
         close(stack.pop(), len(html))
     end_block()
-    return [b for _, b in blocks], hashes
+    if any(of_article for of_article, _ in blocks):
+        running = [len(block.split()) >= RUNNING_WORDS for _, block in blocks]
+        cut += [(a, b) for a, b in cut_by_shape if not any(running[a:b])]
+    dropped = {i for a, b in cut for i in range(a, b)}
+    return [block for i, (_, block) in enumerate(blocks) if i not in dropped], hashes
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -148,7 +185,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
         "subtrees",
     )
     totals = counts.where("subtree = 0").select("host", F.col("pages").alias("total"))
-    recurring = F.greatest(F.lit(TEMPLATE_PAGES), F.col("total") * TEMPLATE_SHARE)
+    recurring = F.least(F.greatest(F.lit(TEMPLATE_PAGES), F.col("total") * TEMPLATE_SHARE), F.lit(MANY_PAGES))
     return counts.where((F.col("subtree") != 0) & (F.col("pages") >= TEMPLATE_PAGES)).join(totals, "host").where(
         F.col("pages") >= recurring
     ).groupBy("host").agg(F.collect_list("subtree").alias("template"))
