@@ -6,7 +6,9 @@ The models live in sorted arrays of 64-bit n-gram keys, so scoring a batch
 of texts is one binary search per character over all languages together.
 
 Counts are taken over all training texts and summed by Spark; only their
-totals, one row per trigram and language, reach the driver.
+totals reach the driver.  Of a language with very many trigrams the models
+hold the most frequent ones; the totals that they are divided by stay whole,
+and each language is cut by itself, so a rare one loses nothing to a large one.
 """
 
 from __future__ import annotations
@@ -16,17 +18,18 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.words import chunks
+from fleetpulse.session import stored
 from fleetpulse.sources.tables import table_path
 
 UNKNOWN = "und"
 DISCOUNT = 0.75
-#: Trigrams that the models hold together, the most frequent first; rarer ones are scored by backing off.
-MODEL_TRIGRAMS = 3_000_000
-#: Documents that the confidence is calibrated on, about.
+#: Trigrams that the model of one language holds, the most frequent ones; others are scored by backing off.
+MODEL_TRIGRAMS = 1_000_000
+#: Distinct texts that the confidence is calibrated on, about.
 CALIBRATION_DOCUMENTS = 2_000
 #: Bits of one character in an n-gram key: every code point fits.
 _CHAR = np.uint64(21)
@@ -76,17 +79,29 @@ class _Counts:
 
 
 class LanguageModel:
-    """Interpolated Kneser-Ney over character trigrams, from trigram counts."""
+    """Interpolated Kneser-Ney over character trigrams, from trigram counts.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        one = np.ones(len(keys))
-        self.trigram, self.context = _Counts(keys, counts), _Counts(keys >> _CHAR, counts)
-        self.followers = _Counts(keys >> _CHAR, one)
+    ``pairs`` holds sums over all trigrams for each pair of characters:
+    ``pair``, the ``total`` and ``followers`` of the trigrams that begin with
+    it, and the number of ``contexts`` before it.  It is needed where ``keys``
+    are only some of the trigrams.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, pairs: pd.DataFrame | None = None) -> None:
+        if pairs is None:
+            one, none = np.ones(len(keys)), np.zeros(len(keys))
+            both = np.concatenate((keys >> _CHAR, keys & _BIGRAM))
+            sums = (np.concatenate(c) for c in ((counts, none), (one, none), (none, one)))
+        else:
+            both, sums = pairs["pair"].to_numpy().view(np.uint64), (pairs[c].to_numpy() for c in ("total", "followers", "contexts"))
+        total, followers, contexts = sums
+        self.trigram, self.context, self.followers = _Counts(keys, counts), _Counts(both, total), _Counts(both, followers)
         # Lower orders count in how many contexts a character appears, not how often.
-        pairs = np.unique(keys & _BIGRAM)
-        self.bigram, self.middle = _Counts(keys & _BIGRAM, one), _Counts((keys & _BIGRAM) >> _CHAR, one)
-        self.middle_followers = _Counts(pairs >> _CHAR, np.ones(len(pairs)))
-        self.unigram, self.pairs = _Counts(pairs & _LAST, np.ones(len(pairs))), len(pairs)
+        later = contexts > 0
+        ends = np.unique(both[later])
+        self.bigram, self.middle = _Counts(both[later], contexts[later]), _Counts(both[later] >> _CHAR, contexts[later])
+        self.middle_followers = _Counts(ends >> _CHAR, np.ones(len(ends)))
+        self.unigram, self.pairs = _Counts(ends & _LAST, np.ones(len(ends))), len(ends)
 
     def probability(self, keys: np.ndarray) -> np.ndarray:
         """Chance of the last character of each trigram after the first two."""
@@ -106,10 +121,12 @@ class LanguageModel:
 class Identifier:
     """Models of several languages with their joint table of trigram costs in bits."""
 
-    def __init__(self, counts: pd.DataFrame) -> None:
+    def __init__(self, counts: pd.DataFrame, pairs: pd.DataFrame) -> None:
         self.languages = sorted(counts["lang"].unique())
-        by_language = [counts[counts["lang"] == name] for name in self.languages]
-        self.models = [LanguageModel(c["key"].to_numpy().view(np.uint64), c["n"].to_numpy()) for c in by_language]
+        self.models = []
+        for name in self.languages:
+            own = counts[counts["lang"] == name]
+            self.models.append(LanguageModel(own["key"].to_numpy().view(np.uint64), own["n"].to_numpy(), pairs[pairs["lang"] == name]))
         self.keys = np.unique(counts["key"].to_numpy().view(np.uint64))
         self.costs = self._bits(self.keys)
         self.sharpness = 10.0
@@ -142,9 +159,8 @@ class Identifier:
         weights = np.exp2(-self.sharpness * (entropies - entropies.min(axis=0)))
         return np.nan_to_num(1 / weights.sum(axis=0), nan=0.0)
 
-    def calibrate(self, texts: pd.Series, languages: pd.Series) -> None:
+    def calibrate(self, entropies: np.ndarray, languages: np.ndarray, weights: np.ndarray) -> None:
         """Choose the sharpness under which confidences agree best with how often they are right."""
-        entropies = self.entropies(texts)
         known = ~np.isnan(entropies).any(axis=0) if len(self.languages) else np.zeros(0, bool)
         if not known.any():
             return
@@ -153,12 +169,33 @@ class Identifier:
         def loss(sharpness: float) -> float:
             self.sharpness = sharpness
             chance = self.confidence(entropies[:, known]).clip(1e-6, 1 - 1e-6)
-            return -np.where(right, np.log(chance), np.log(1 - chance)).mean()
+            return -np.average(np.where(right, np.log(chance), np.log(1 - chance)), weights=weights[known])
 
         self.sharpness = min(np.geomspace(1, 1000, 31), key=loss)
 
 
-def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Identifier:
+def model_tables(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """From ``lang, key, n``: the ``most`` frequent trigrams of each language, and sums by pair over all of them.
+
+    Of equally frequent trigrams at the limit all are left out, so that the
+    choice does not depend on their order.
+    """
+    by_count = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("types"))
+    held = F.sum("types").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    # Where even the most frequent ones are too many, those stay.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    least = by_count.select("lang", "n", held.alias("held"), rank.alias("rank")).where((F.col("held") <= most) | (F.col("rank") == 1))
+    frequent = counts.join(least.groupBy("lang").agg(F.min("n").alias("least")), "lang").where("n >= least")
+    begins = F.struct(F.shiftright("key", 21).alias("pair"), F.col("n").alias("total"), F.lit(1).alias("followers"), F.lit(0).alias("contexts"))
+    ends = F.struct(F.col("key").bitwiseAND(F.lit(int(_BIGRAM))).alias("pair"), F.lit(0).cast("long").alias("total"),
+                    F.lit(0).alias("followers"), F.lit(1).alias("contexts"))
+    pairs = counts.select("lang", F.inline(F.array(begins, ends))).groupBy("lang", "pair").agg(
+        *[F.sum(c).alias(c) for c in ("total", "followers", "contexts")]
+    )
+    return frequent.select("lang", "key", "n"), pairs
+
+
+def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", model_trigrams: int = MODEL_TRIGRAMS) -> Identifier:
     """Count trigrams over all rows with a language and build the models."""
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
 
@@ -174,11 +211,23 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Iden
         for lang, (keys, sums) in totals.items():
             yield pd.DataFrame({"lang": lang, "key": keys.view(np.int64), "n": sums})
 
-    counts = labelled.mapInPandas(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    model = Identifier(counts.orderBy(F.desc("n"), "lang", "key").limit(MODEL_TRIGRAMS).toPandas())
+    counts = stored(
+        labelled.mapInPandas(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")), "trigrams"
+    )
+    frequent, pairs = model_tables(counts, model_trigrams)
+    model = Identifier(frequent.toPandas(), pairs.toPandas())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def entropies(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(shared.value.entropies(texts).T))
+
+    # Copies are one text with more weight, and only numbers leave the executors.
     share = CALIBRATION_DOCUMENTS / max(1, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).toPandas()
-    model.calibrate(sample["text"], sample["lang"])
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sample = chosen.groupBy("text", "lang").agg(F.count(F.lit(1)).alias("n")).select("lang", "n", entropies("text").alias("bits")).toPandas()
+    if len(sample):
+        model.calibrate(np.array(sample["bits"].tolist(), dtype=float).T, sample["lang"].to_numpy(), sample["n"].to_numpy())
     return model
 
 

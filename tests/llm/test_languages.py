@@ -27,6 +27,31 @@ def test_probabilities_of_a_context_sum_to_one():
         assert model.probability(keys).sum() == pytest.approx(1)
 
 
+def test_pruned_models_keep_whole_totals(spark):
+    texts = ["abracadabra abba", "cab", "abracadabra"]
+    counts = spark.createDataFrame(counted(texts))
+    whole, pairs = (t.toPandas() for t in lid.model_tables(counts, 10**6))
+    pruned = lid.model_tables(counts, 8)[0].toPandas()
+    assert 0 < len(pruned) <= 8 < len(whole) and pruned["n"].min() > 1
+    keys = counted(texts)["key"].to_numpy().view(np.uint64)
+    full = lid.LanguageModel(keys, counted(texts)["n"].to_numpy()).probability(keys)
+    assert lid.LanguageModel(whole["key"].to_numpy().view(np.uint64), whole["n"].to_numpy(), pairs).probability(keys) == pytest.approx(full)
+    cut = lid.LanguageModel(pruned["key"].to_numpy().view(np.uint64), pruned["n"].to_numpy(), pairs).probability(keys)
+    assert (cut <= full + 1e-12).all() and cut[np.isin(keys, pruned["key"].to_numpy().view(np.uint64))] == pytest.approx(
+        full[np.isin(keys, pruned["key"].to_numpy().view(np.uint64))])
+
+
+def test_a_rare_language_is_recognised_beside_large_ones(spark):
+    # Made-up texts: two languages of many different words, and a third with two documents.
+    rng = np.random.default_rng(1)
+    words = lambda letters, n: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(n))
+    rows = [(words("abcdefghijkl", 300), "aa") for _ in range(40)] + [(words("ghijklmnopqr", 300), "bb") for _ in range(40)]
+    rows += [("uvwx uvw xwv", "cc"), ("uvw xwvu", "cc")]
+    model = lid.fit(spark.createDataFrame(rows, "text string, lang string"), model_trigrams=50)
+    asked = spark.createDataFrame([("xwv uvw",)], "text string")
+    assert asked.select(lid.identify(F.col("text"), model, spark).alias("p")).first().p.lang == "cc"
+
+
 def test_held_out_documents(spark, sf001):
     out = lid.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     right = out.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
