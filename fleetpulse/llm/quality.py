@@ -8,7 +8,7 @@ small sites on the whole corpus, as strongly as the spread between them
 says, so one bad document does not condemn a site of three.
 
 Site and section shares are sums over all documents, labelled or not, taken
-by partial aggregation; texts are never shuffled.
+by partial aggregation.
 """
 
 from __future__ import annotations
