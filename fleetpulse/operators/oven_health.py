@@ -1,4 +1,4 @@
-"""How ovens age: time to the first fault, lasting shifts of cook times, and energy use by state."""
+"""How ovens age: time to the first fault, lasting shifts of cook times, energy use by state, and a service sheet."""
 
 from __future__ import annotations
 
@@ -7,8 +7,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.measures import measure
 from fleetpulse.functions.time import event_date, parse_instant, set_clock
-from fleetpulse.operators.machines import cook_start_events, is_fault, oven_state_events, power_reports, state_time_daily
+from fleetpulse.operators.machines import (
+    cook_duration_out_of_control,
+    cook_start_events,
+    is_cook_start,
+    is_fault,
+    oven_state_events,
+    power_energy_limits,
+    power_reports,
+    state_time_daily,
+)
 from fleetpulse.session import stored
 
 
@@ -122,3 +132,35 @@ def energy_by_state(machine_events: DataFrame) -> DataFrame:
     sums["rate"] = np.linalg.solve(matrix, sums["product"].to_numpy(dtype=float))
     rows = [(r.state, float(r.rate), float(r.hours), int(r.oven_days)) for r in sums.itertuples()]
     return machine_events.sparkSession.createDataFrame(rows, "state string, rate double, hours double, oven_days long")
+
+
+def service_sheet(machine_events: DataFrame) -> DataFrame:
+    """What speaks for a repair visit, one row per oven: faults, slow cooks, heater lag and unusual energy use.
+
+    ``slow_cooks`` took longer than the upper limit of their chamber, cook
+    type and day; ``energy_alerts`` are days outside the oven's own limits;
+    ``heater_gap`` is the mean distance of the heater from its set point at
+    cook start.  Ovens without any of these stay, with counts of 0.
+    """
+    gap = measure("body.body.sp_hx") - measure("body.body.t_hx")
+    ovens = machine_events.groupBy("device_id").agg(
+        F.count_if(is_cook_start()).alias("cook_starts"),
+        F.avg(F.when(is_cook_start(), gap)).alias("heater_gap"),
+        F.count_if(is_fault()).alias("fault_events"),
+        F.max(F.when(is_fault(), parse_instant("timestamp"))).alias("last_fault"),
+    )
+    slow = (
+        cook_duration_out_of_control(cook_start_events(machine_events)).where("cook_durn > UCL")
+        .groupBy("device_id").agg(F.count(F.lit(1)).alias("slow_cooks"))
+    )
+    reports = power_reports(machine_events)
+    alerts = (
+        reports.select("device_id", "daily_total_energy_used")
+        .join(power_energy_limits(reports).select("device_id", "UCL", "LCL"), "device_id")
+        .where("daily_total_energy_used > UCL or daily_total_energy_used < LCL")
+        .groupBy("device_id").agg(F.count(F.lit(1)).alias("energy_alerts"))
+    )
+    return (
+        ovens.join(slow, "device_id", "left").join(alerts, "device_id", "left").na.fill(0, ["slow_cooks", "energy_alerts"])
+        .select("device_id", "cook_starts", "slow_cooks", "heater_gap", "fault_events", "last_fault", "energy_alerts")
+    )

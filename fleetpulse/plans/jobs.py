@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -34,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from fleetpulse.functions.time import event_date_text, event_hour_text, folder_date
-from fleetpulse.operators import cohorts, fleet, heartbeats as hb, outages
+from fleetpulse.operators import cohorts, fleet, heartbeats as hb, outages, rollouts
 from fleetpulse.session import stored, use_utc, work_dir
 from fleetpulse.sources import json_lines, schemas, sinks, tables
 
@@ -402,3 +403,23 @@ def watchlist_gateway_report(spark: SparkSession, root: str, out: str | None = N
     )
     write_by_list(stored(report, "watchlist-report"), out)
     return sinks.read_back(spark, out, WATCHLIST_REPORT_SCHEMA, "json")
+
+
+ROLLOUT_REPORT_SCHEMA = StructType(
+    [
+        StructField("list_name", StringType()),
+        StructField("day", IntegerType()),
+        StructField("gateways", LongType()),
+        StructField("listed_hours", DoubleType()),
+        StructField("other_hours", DoubleType()),
+    ]
+)
+
+
+def rollout_effect_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gateway uptime before and after listing, beside unlisted gateways; replaces the JSON lines in ``out``."""
+    use_utc(spark)
+    out = _out(spark, out, "rollout_effect_report")
+    days = stored(rollouts.daily_hours_up(tables.heartbeats(spark, root)), "hours-up")
+    json_lines.write_json(rollouts.rollout_effect(days, tables.gateway_watchlist(spark, root)), out)
+    return sinks.read_back(spark, out, ROLLOUT_REPORT_SCHEMA, "json")

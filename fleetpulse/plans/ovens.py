@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from fleetpulse.operators import incidents, machines as m, oven_health
 from fleetpulse.session import use_utc, work_dir
-from fleetpulse.sources import sinks, tables
+from fleetpulse.sources import json_lines, sinks, tables
 
 STATE_REPORT_SCHEMA = StructType(
     [StructField(k, StringType()) for k in m.STATE_REPORT_KEYS]
@@ -21,6 +21,18 @@ COOK_REPORT_SCHEMA = StructType(
     + [StructField("report", StringType())]
 )
 
+SERVICE_SHEET_SCHEMA = StructType(
+    [
+        StructField("device_id", StringType()),
+        StructField("cook_starts", LongType()),
+        StructField("slow_cooks", LongType()),
+        StructField("heater_gap", DoubleType()),
+        StructField("fault_events", LongType()),
+        StructField("last_fault", TimestampType()),
+        StructField("energy_alerts", LongType()),
+    ]
+)
+
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
@@ -181,6 +193,13 @@ def oven_energy_by_state(spark: SparkSession, root: str) -> DataFrame:
     return oven_health.energy_by_state(_events(spark, root))
 
 
+def oven_service_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Service sheet of every oven, for planning repair visits; replaces the JSON lines in ``out``."""
+    out = _report_out(spark, out, "oven_service_report")
+    json_lines.write_json(oven_health.service_sheet(_events(spark, root)), out)
+    return sinks.read_back(spark, out, SERVICE_SHEET_SCHEMA, "json")
+
+
 def _report_out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else work_dir(spark, name)
 
