@@ -6,10 +6,12 @@ labelers vote: the value's form, a gazetteer of number prefixes, telling
 words before it, and its isolation from other text.  Nobody labels spans by
 hand: expectation-maximisation estimates from agreements how reliable each
 labeler is, and the resulting probabilities train a logistic classifier that
-accepts or rejects each proposal.
+accepts or rejects each proposal.  The classifier also sees traits on which
+no labeler votes, such as digits or signs next to the value.  It learns them
+from values on which the labelers agree; they decide where votes are split.
 
-Votes are counted over all texts, by pattern of votes, so what reaches the
-driver has a few hundred rows at most.  The fitted weights go into the
+Proposals are counted over all texts, by pattern of votes and traits, so what
+reaches the driver has a few hundred rows per kind at most.  The fitted weights go into the
 second pass as constants; no text is shuffled.
 """
 
@@ -37,7 +39,7 @@ STRICT = {
 PROPOSED = {
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"\+?(?<![0-9])[0-9]{0,3} ?\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
+    "phone": r"(?:\+?(?<![0-9])[0-9]{1,3} ?|(?<![0-9]))\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
 }
 #: First digits that are in use: public networks, card issuers, calling codes.
 GAZETTEER = {
@@ -52,6 +54,11 @@ CONTEXT = {
     "phone": r"(?i)\b(?:tel|phone|call|fax|mobile|téléphone|telefon|teléfono)\W*$",
 }
 LABELERS = ("form", "gazetteer", "context", "isolated")
+#: Share of true and of false values that pass a form's check, where arithmetic tells it: one number in ten passes Luhn.
+KNOWN_FORM = {"card": (0.99, 0.1)}
+TRAITS = ("spaced", "long", "after_number", "before_number", "marked")
+#: Digits beyond which a value counts as long.
+USUAL_DIGITS = {"ip": 8, "card": 16, "phone": 10}
 CONTEXT_CHARS = 24
 
 _FOUND = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
@@ -70,7 +77,7 @@ def _matches(text: Column, pattern: str) -> Column:
         end = start + F.length(step["value"])
         match = F.struct(
             start.alias("start"), end.alias("end"), step["value"].alias("value"),
-            F.right(step["gap"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(step["next"], F.lit(1)).alias("after"),
+            F.right(step["gap"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(step["next"], F.lit(2)).alias("after"),
         )
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
@@ -110,7 +117,7 @@ def _votes(kind: str, span: Column) -> list[Column]:
     """The labelers' votes on a proposal, in the order of ``LABELERS``."""
     value = span["value"]
     form = F.length(_digits(value)).between(10, 13) if kind == "phone" else _valid(kind, value)
-    alone = F.regexp_like(span["before"], F.lit(r"(?:^|[\s\"'(,;:])$")) & ~F.regexp_like(span["after"], F.lit(r"\w"))
+    alone = F.regexp_like(span["before"], F.lit(r"(?:^|[\s\"'(,;:])$")) & ~F.regexp_like(span["after"], F.lit(r"^\w"))
     return [
         form,
         F.regexp_like(value, F.lit(GAZETTEER[kind])),
@@ -119,28 +126,43 @@ def _votes(kind: str, span: Column) -> list[Column]:
     ]
 
 
+def _traits(kind: str, span: Column) -> list[Column]:
+    """What else tells of a proposal's nature, in the order of ``TRAITS``."""
+    return [
+        F.regexp_like(span["value"], F.lit("[ -]")),
+        F.length(_digits(span["value"])) > USUAL_DIGITS[kind],
+        F.regexp_like(span["before"], F.lit(r"[0-9][^0-9A-Za-z]?$")),
+        F.regexp_like(span["after"], F.lit(r"^[^0-9A-Za-z]?[0-9]")),
+        F.regexp_like(span["before"], F.lit(r"[#=/_-]$")),
+    ]
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """Per kind, the classifier's bias and one weight per labeler; and the labelers' estimated reliabilities."""
+    """Per kind, the classifier's bias and one weight per labeler and trait; and the labelers' reliabilities."""
 
     weights: dict[str, tuple[float, ...]]
     reliability: dict[str, tuple[tuple[float, float], ...]]
 
-    def accepts(self, kind: str, votes: list[Column]) -> Column:
+    def accepts(self, kind: str, span: Column) -> Column:
         bias, *weights = self.weights[kind]
-        return sum((F.when(v, F.lit(w)).otherwise(0.0) for v, w in zip(votes, weights)), F.lit(bias)) >= 0
+        inputs = _votes(kind, span) + _traits(kind, span)
+        return sum((F.when(x, F.lit(w)).otherwise(0.0) for x, w in zip(inputs, weights)), F.lit(bias)) >= 0
 
 
-def estimate(patterns: Iterable[tuple[tuple[bool, ...], int]], rounds: int = 60) -> tuple[list, list]:
+def estimate(
+    patterns: Iterable[tuple[tuple[bool, ...], int]], known_form: tuple[float, float] | None = None, rounds: int = 60
+) -> tuple[list, list]:
     """Expectation-maximisation over vote patterns and their counts.
 
     Returns the chance of a yes from each labeler for true and for false
     values, and the chance that each pattern's values are true.  Prior
     counts say that labelers are right more often than not; they decide
-    where there is little data or labelers never disagree.
+    where there is little data or labelers never disagree.  ``known_form``
+    gives the first labeler's chances where they needn't be estimated.
     """
     patterns = list(patterns)
-    rates = [(0.8, 0.3)] * len(LABELERS)
+    rates = [known_form or (0.8, 0.3)] + [(0.8, 0.3)] * (len(LABELERS) - 1)
     share, chances = 0.5, []
     for _ in range(rounds):
         chances = []
@@ -159,17 +181,24 @@ def estimate(patterns: Iterable[tuple[tuple[bool, ...], int]], rounds: int = 60)
             )
             for i in range(len(LABELERS))
         ]
+        if known_form:
+            rates[0] = known_form
     return rates, chances
 
 
 def train(patterns: list[tuple[tuple[bool, ...], int]], chances: list[float], steps: int = 400) -> tuple[float, ...]:
-    """Logistic regression of the estimated chances on the votes: bias and weights."""
-    weights = [0.0] * (len(LABELERS) + 1)
+    """Logistic regression of the estimated chances on votes and traits: bias and weights.
+
+    Values count by how sure their chance is, so those with split votes
+    don't blur what the clear ones teach.
+    """
+    weights = [0.0] * (len(patterns[0][0] if patterns else LABELERS + TRAITS) + 1)
+    patterns = [(inputs, n * abs(2 * chance - 1)) for (inputs, n), chance in zip(patterns, chances)]
     total = sum(n for _, n in patterns) or 1
     for _ in range(steps):
         slope = [0.0] * len(weights)
-        for (votes, n), chance in zip(patterns, chances):
-            inputs = (1.0, *map(float, votes))
+        for (seen, n), chance in zip(patterns, chances):
+            inputs = (1.0, *map(float, seen))
             error = 1 / (1 + exp(-sum(w * x for w, x in zip(weights, inputs)))) - chance
             slope = [s + error * x * n / total for s, x in zip(slope, inputs)]
         weights = [w - 2.0 * s - 0.002 * w for w, s in zip(weights, slope)]
@@ -179,16 +208,17 @@ def train(patterns: list[tuple[tuple[bool, ...], int]], chances: list[float], st
 def fit(docs: DataFrame, text_col: str = "text") -> SpanModel:
     """Estimate labeler reliabilities and train the span classifier on all texts, without labels."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    votes = [
+    seen = [
         F.transform(_matches(text, PROPOSED[kind]),
-                    lambda s: F.struct(F.lit(kind).alias("kind"), F.array(*_votes(kind, s)).alias("votes")))
+                    lambda s: F.struct(F.lit(kind).alias("kind"), F.array(*_votes(kind, s), *_traits(kind, s)).alias("inputs")))
         for kind in PROPOSED
     ]
-    counted = docs.select(F.explode(F.concat(*votes)).alias("v")).groupBy("v.kind", "v.votes").count().collect()
+    counted = docs.select(F.explode(F.concat(*seen)).alias("v")).groupBy("v.kind", "v.inputs").count().collect()
     weights, reliability = {}, {}
     for kind in PROPOSED:
-        patterns = [(tuple(r.votes), r["count"]) for r in counted if r.kind == kind]
-        reliability[kind], chances = estimate(patterns)
+        patterns = [(tuple(r.inputs), r["count"]) for r in counted if r.kind == kind]
+        votes = [(inputs[: len(LABELERS)], n) for inputs, n in patterns]
+        reliability[kind], chances = estimate(votes, KNOWN_FORM.get(kind))
         weights[kind] = train(patterns, chances)
     return SpanModel(weights, reliability)
 
@@ -205,7 +235,7 @@ def find_spans(docs: DataFrame, model: SpanModel, text_col: str = "text", spans_
     text = F.coalesce(F.col(text_col), F.lit(""))
     strict = {k: F.filter(_matches(text, STRICT[k]), lambda s: _valid(k, s["value"])) for k in KINDS}
     proposed = {
-        k: F.filter(_matches(text, p), lambda s: model.accepts(k, _votes(k, s))) for k, p in PROPOSED.items()
+        k: F.filter(_matches(text, p), lambda s: model.accepts(k, s)) for k, p in PROPOSED.items()
     }
     found = docs.withColumn(
         "_found", F.struct(*[c.alias(k) for k, c in strict.items()], *[c.alias(f"more_{k}") for k, c in proposed.items()])

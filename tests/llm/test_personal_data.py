@@ -79,3 +79,20 @@ def test_reliable_labelers_are_recognised():
     assert abs(rates[2][0] - rates[2][1]) < 0.1
     weights = pii.train(list(counts.items()), chances)
     assert weights[1] > 2 and abs(weights[3]) < 0.6
+
+
+def test_traits_decide_where_votes_are_split(spark):
+    # Invented numbers.  The last two have the same two votes; only the sign before the value tells them apart.
+    clear = ["call (826) 555-4081 now"] * 60 + ["part a/(826) 555-4081x"] * 60
+    split = ["tel.(826) 555-4082", "tel/(826) 555-4083"]
+    df = spark.createDataFrame(list(enumerate(clear + split)), "doc_id long, text string")
+    found = pii.find_spans(df, pii.fit(df)).where(F.col("doc_id") >= len(clear)).orderBy("doc_id").collect()
+    assert [[s.kind for s in r.spans] for r in found] == [["phone"], []]
+
+
+def test_numbers_that_fail_their_checksum_are_not_added(spark):
+    # Invented card numbers; every second one has a wrong last digit.
+    texts = [f"paid with {n}, thanks" for n in ("4111111111111111", "4111111111111112", "9111111111111112") for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.find_spans(df, pii.fit(df)).where(F.size("spans") > 0)
+    assert {r.text for r in found.collect()} == {"paid with 4111111111111111, thanks"}
