@@ -58,8 +58,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a path pattern, in whatever file system it names."""
+def _matching(spark: SparkSession, pattern: str) -> list:
+    """The status of every file or folder that matches a path pattern, in whatever file system it names."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
+    return list(found) if found is not None else []
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    return bool(_matching(spark, pattern))
+
+
+def folders_with_rows(spark: SparkSession, pattern: str) -> set[str]:
+    """Paths of the folders matching a pattern that hold a file of rows, found in a single listing."""
+    files = _matching(spark, f"{pattern}/part-*")
+    return {f.getPath().getParent().toUri().getPath() for f in files if f.getLen()}
