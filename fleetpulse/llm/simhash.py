@@ -11,7 +11,8 @@ Exact copies collapse to one fingerprint before anything else.  A bucket
 returns the links of a spanning forest instead of all its close pairs, and a
 bucket with very many fingerprints is compared in parts, each pair of parts
 in a task of its own, so neither copies nor near copies grow quadratically
-into rows or into one task.
+into rows or into one task.  Tables that grow with the corpus meet in
+sort-merge joins, so none of them gathers in the driver.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def close_links(prints: DataFrame, max_bits: int, part_rows: int = PART_ROWS) ->
     own = F.pmod(F.xxhash64("print"), parts)
     meeting = F.transform(F.sequence(F.lit(0), parts - 1), lambda j: F.least(own, j) * parts + F.greatest(own, j))
     buckets = stored(
-        keys.join(shared, on=["mask", "bits"])
+        keys.join(shared.hint("merge"), on=["mask", "bits"])
         .select("print", "first", "mask", "bits", F.explode(meeting).alias("pair"))
         .select("print", "first", F.xxhash64("mask", "bits", "pair").alias("bucket")),
         "simhash-buckets",
@@ -155,10 +156,10 @@ def near_duplicates(
     )
     prints = stored(rows.groupBy("print").agg(F.min("id").alias("first")), "simhash-distinct")
     groups = connected_components(close_links(prints, max_bits), "left", "right")
-    resolved = prints.join(groups, F.col("first") == F.col("node"), "left").select(
+    resolved = prints.join(groups.hint("merge"), F.col("first") == F.col("node"), "left").select(
         "print", F.coalesce("component", "first").alias("component_id")
     )
-    return rows.join(resolved, on="print").select(
+    return rows.join(resolved.hint("merge"), on="print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -80,3 +80,19 @@ def test_split_buckets_keep_every_link(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_table_of_the_corpus_is_broadcast(spark, monkeypatch):
+    from fleetpulse.llm import simhash
+
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    store = simhash.stored
+    monkeypatch.setattr(simhash, "stored", stored)
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(20)], "doc_id long, text string")
+    plans.append(near_duplicates(docs)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
