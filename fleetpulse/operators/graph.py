@@ -7,7 +7,8 @@ are one aggregate and one join, keep the edge list from growing, and
 shorten chains by a constant factor, so the number of rounds follows the
 logarithm of the longest chain.  The edges of each round are written to the
 shared checkpoint folder, so lineage stays short and a lost executor
-repeats one round at most.
+repeats one round at most.  Joins are sort-merge joins: small as the edges
+look in compressed files, a broadcast of them would gather in the driver.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _larger_to_minimum(edges: DataFrame) -> DataFrame:
     lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
     return (
         both.where(F.col("b") > F.col("a"))
-        .join(lowest, on="a")
+        .join(lowest.hint("merge"), on="a")
         .select(F.col("b").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
@@ -60,7 +61,7 @@ def _smaller_to_minimum(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of those neighbours."""
     lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
     return (
-        edges.join(lowest, on="a")
+        edges.join(lowest.hint("merge"), on="a")
         .where(F.col("b") != F.col("m"))
         .select(F.col("b").alias("a"), F.col("m").alias("b"))
         .unionByName(lowest.select("a", F.col("m").alias("b")))

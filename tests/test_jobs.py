@@ -246,6 +246,22 @@ def test_hours_without_records_are_picked_up_later(spark, sf001, scratch):
     assert ingest.read_hours(spark, out).count() > 0
 
 
+def test_links_of_a_graph_are_not_broadcast(spark, monkeypatch):
+    from fleetpulse.operators import graph
+
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    store = graph.stored
+    monkeypatch.setattr(graph, "stored", stored)
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
+    assert {r.component for r in graph.connected_components(links, "a", "b").collect()} == {0}
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
 def test_repeated_last_beats_are_one_outage(spark):
     from fleetpulse.operators import outages
 
