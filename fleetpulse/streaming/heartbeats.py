@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     LongType,
     StringType,
     StructField,
@@ -25,8 +26,6 @@ from fleetpulse.operators.outages import OUTAGE_SECONDS
 from fleetpulse.session import exists
 from fleetpulse.sources.schemas import HEARTBEAT_SCHEMA, MACHINE_EVENT_SCHEMA
 
-HOUR_MS = 3_600_000
-
 
 def read_file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -49,67 +48,69 @@ def counted_edge_beats(beats: DataFrame) -> DataFrame:
 HOURLY_OUTPUT = StructType(
     [StructField("em_id", StringType()), StructField("window_start", TimestampType()), StructField("cnt", LongType())]
 )
-HOURLY_STATE = StructType([StructField("cnt", LongType())])
-
-
-def window_counter(close_after_ms: int):
-    """State function counting one (gateway, hour) and emitting it when it closes."""
-
-    def count_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        em_id, window_start = key
-        if state.hasTimedOut:
-            (cnt,) = state.get
-            state.remove()
-            yield pd.DataFrame({"em_id": [em_id], "window_start": [window_start], "cnt": [cnt]})
-            return
-        n = sum(len(b) for b in batches)
-        (cnt,) = state.get if state.exists else (0,)
-        state.update((cnt + n,))
-        state.setTimeoutTimestamp(int(pd.Timestamp(window_start).timestamp() * 1000) + close_after_ms)
-
-    return count_window
+# Windows after a batch.  One row without a gateway holds the newest storage hour seen, in epoch seconds, as ``cnt``.
+WINDOWS_SCHEMA = StructType([*HOURLY_OUTPUT.fields, StructField("closed", BooleanType())])
 
 
-def hourly_counts(beats: DataFrame, lateness_hours: int = 2, folder_slack: str = "1 hour") -> DataFrame:
-    """Gateway beats per UTC hour, each window emitted once when it can no longer change.
+def store_hourly_counts(
+    out: str, windows: str, lateness_hours: int = 2, slack_hours: int = 1
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: gateway beats per UTC hour, each window written once when it can no longer change.
 
     A row is too late when its storage folder starts more than
     ``lateness_hours`` after its window ends; such rows are dropped by that
-    rule alone.  Windows close on *arrival* progress: the watermark follows
-    the start of the newest storage folder seen (folders land in order;
-    ``folder_slack`` tolerates a folder split over batches), and a window is
-    emitted once that passes its end plus the lateness.  Each (gateway,
-    hour) keeps one running count in the checkpointed state.
+    rule alone.  Windows close on *arrival* progress: a window is written to
+    ``out`` once the newest storage folder seen lies more than the lateness
+    and ``slack_hours`` past its end (folders land in order; the slack
+    tolerates a folder split over batches).  Each batch adds its counts to
+    the open windows that the batch before it left in ``windows``, and
+    replaces its own folders if it runs again.
     """
-    close_after_ms = HOUR_MS * (1 + lateness_hours)
-    # Every arriving row advances arrival time, counted or not.
-    arrived = beats.withColumn(
-        "folder_start", F.to_timestamp(F.col("blob_hour"), "yyyy/MM/dd/HH")
-    ).withWatermark("folder_start", folder_slack)
-    rows = (
-        counted_edge_beats(arrived)
-        .withColumn("window_start", F.date_trunc("hour", F.col("t")))
-        .where(
-            F.col("folder_start")
-            <= F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
+    seconds = lambda t: F.unix_seconds(F.col(t))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        read = lambda number: spark.read.schema(WINDOWS_SCHEMA).parquet(f"{windows}/batch_id={number}")
+        before = read(batch_id - 1).where("not closed") if batch_id else spark.createDataFrame([], WINDOWS_SCHEMA)
+        # Every arriving row advances arrival time, counted or not.
+        arrived = batch.withColumn("folder_start", F.to_timestamp(F.col("blob_hour"), "yyyy/MM/dd/HH"))
+        seen = before.where("em_id is null").agg(F.max("cnt")).first()[0]
+        newest = max((n for n in (seen, arrived.agg(F.max(seconds("folder_start"))).first()[0]) if n is not None), default=None)
+        rows = (
+            counted_edge_beats(arrived)
+            .withColumn("window_start", F.date_trunc("hour", F.col("t")))
+            .where(F.col("folder_start") <= F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS"))
         )
-        .select("em_id", "window_start", "folder_start")
-    )
-    return rows.groupBy("em_id", "window_start").applyInPandasWithState(
-        window_counter(close_after_ms), HOURLY_OUTPUT, HOURLY_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+        if seen is not None:  # older folders may belong to closed windows
+            rows = rows.where(seconds("folder_start") > seen - slack_hours * 3600)
+        counts = (
+            rows.groupBy("em_id", "window_start").agg(F.count(F.lit(1)).alias("cnt"))
+            .unionByName(before.where("em_id is not null").drop("closed"))
+            .groupBy("em_id", "window_start").agg(F.sum("cnt").alias("cnt"))
+        )
+        last_end = F.lit(newest).cast("long") - (1 + lateness_hours + slack_hours) * 3600
+        progress = spark.range(1).select(
+            F.lit(None).cast("string").alias("em_id"), F.lit(None).cast("timestamp").alias("window_start"),
+            F.lit(newest).cast("long").alias("cnt"), F.lit(False).alias("closed"),
+        )
+        counts = counts.withColumn("closed", F.coalesce(seconds("window_start") < last_end, F.lit(False)))
+        counts.unionByName(progress).write.mode("overwrite").parquet(f"{windows}/batch_id={batch_id}")
+        closed = read(batch_id).where("closed").drop("closed")
+        closed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return store
 
 
 def start_hourly_counts(
     spark: SparkSession, source: str, out: str, checkpoint: str, lateness_hours: int = 2,
     max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Run :func:`hourly_counts` over heartbeat files landing in ``source``."""
-    counts = hourly_counts(read_file_stream(spark, source, HEARTBEAT_SCHEMA, max_files), lateness_hours)
-    writer = counts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    """Count gateway beats per hour in ``out`` (see :func:`store_hourly_counts`) from files landing in ``source``."""
+    beats = read_file_stream(spark, source, HEARTBEAT_SCHEMA, max_files)
+    store = store_hourly_counts(out, f"{checkpoint}/windows", lateness_hours)
+    writer = beats.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out)
+    return writer.start()
 
 
 # ---------------------------------------------------------------- oven state counts

@@ -117,3 +117,16 @@ def test_capture_ingest_exactly_once_across_restarts(spark, scratch):
     got = sorted(r.sequence_number for r in spark.read.parquet(out).collect())
     assert got == [1, 4]
     assert sorted(os.listdir(out)) == ["_spark_metadata", "blob_hour=2025%2F10%2F15%2F00", "blob_hour=2025%2F10%2F15%2F01"]
+
+
+def test_hourly_counts_of_a_repeated_batch(spark, scratch):
+    out, windows = os.path.join(scratch, "out"), os.path.join(scratch, "windows")
+    store = hb_stream.store_hourly_counts(out, windows)
+    beats = lambda *hours: spark.createDataFrame(
+        [("edge_heartbeat", "g", None, ts(h + 0.1), None, folder(h)) for h in hours], HEARTBEAT_SCHEMA)
+    store(beats(0, 0, 1), 0)
+    for _ in range(2):  # stopped after it was stored, a batch comes again
+        store(beats(1, 2, 6), 1)
+    store(beats(20), 2)
+    got = sorted((r.window_start.hour, r.cnt) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 2), (1, 2), (2, 1), (6, 1)]
