@@ -12,9 +12,9 @@ These jobs keep tables current without recomputing history:
   what their results need per event day, and work out again only the days
   that new heartbeats touch.
 
-Merges read a stored partition and write it back; the merged rows are first
-written to the shared checkpoint folder so the write never reads the
-files it replaces.
+Merges read a stored partition and write it back; the stored or the merged
+rows are first written to the shared checkpoint folder so the write never
+reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -61,6 +61,8 @@ CLEAN_SCHEMA = StructType(
     ]
 )
 CLEAN_KEY = ["message_type", "em_id", "device_id", "timestamp"]
+# Tasks that share the messages of one event date.
+DATE_PARTS = 32
 # The stored table also keeps how many copies of a message each storage hour holds.
 HOUR_COPIES = ArrayType(
     StructType([StructField("blob_hour", StringType()), StructField("hour_copies", LongType())])
@@ -140,25 +142,25 @@ def load_clean(raw: DataFrame, out: str) -> None:
     Only event dates that the given hours touch are rewritten.
     """
     clean, bad = clean_messages(raw)
-    clean = stored(clean, "clean-messages")
     quarantine(bad, f"{out}/quarantine")
-    before = _read_or_empty(raw.sparkSession, f"{out}/clean", STORED_CLEAN_SCHEMA).join(
-        clean.select("eventdate").distinct(), on="eventdate", how="left_semi"
-    )
-    message = [*CLEAN_KEY, "event_time", "eventdate"]
-    merged = (
-        before.select(*message, F.inline("hours"))
-        .unionByName(clean)
-        .groupBy(*message, "blob_hour")
-        .agg(F.max("hour_copies").alias("hour_copies"))
-        .groupBy(*message)
-        .agg(
-            F.min("blob_hour").alias("first_blob_hour"),
-            F.sum("hour_copies").alias("copies"),
-            F.collect_list(F.struct("blob_hour", "hour_copies")).alias("hours"),
+    path, message = f"{out}/clean", [*CLEAN_KEY, "event_time", "eventdate"]
+    loaded = exists(raw.sparkSession, path)
+    if loaded:
+        clean = stored(clean, "clean-messages")
+        before = _read_or_empty(raw.sparkSession, path, STORED_CLEAN_SCHEMA).join(
+            clean.select("eventdate").distinct(), on="eventdate", how="left_semi"
         )
+        clean = stored(before.select(*message, F.inline("hours")), "stored-messages").unionByName(clean)
+    # Dealt once, by date and message, for both the merge and the write.
+    hours = clean.withColumn("_part", F.pmod(F.xxhash64(*CLEAN_KEY), F.lit(DATE_PARTS))).repartition("eventdate", "_part")
+    if loaded:
+        hours = hours.groupBy("_part", *message, "blob_hour").agg(F.max("hour_copies").alias("hour_copies"))
+    merged = hours.groupBy("_part", *message).agg(
+        F.min("blob_hour").alias("first_blob_hour"),
+        F.sum("hour_copies").alias("copies"),
+        F.collect_list(F.struct("blob_hour", "hour_copies")).alias("hours"),
     )
-    sinks.write_dynamic(stored(merged, "merged-messages").hint("rebalance", "eventdate"), f"{out}/clean", ["eventdate"])
+    sinks.write_dynamic(merged.drop("_part"), path, ["eventdate"])
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:

@@ -286,6 +286,16 @@ def test_clean_load_of_a_filling_hour(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+def test_first_clean_load_writes_messages_once(spark, scratch, monkeypatch):
+    copied, store = [], loads.stored
+    monkeypatch.setattr(loads, "stored", lambda df, name: copied.append(name) or store(df, name))
+    # Made-up beats for the test.
+    beats = spark.createDataFrame([("edge_heartbeat", "g", None, "2025-10-15T08:00:00Z", None, "2025/10/15/08")] * 2, HB_DDL)
+    loads.load_clean(beats, scratch)
+    assert not [name for name in copied if "messages" in name]
+    assert [r.copies for r in loads.read_clean(spark, scratch).collect()] == [2]
+
+
 def test_stopped_clean_load_runs_again(spark, sf001, scratch, monkeypatch):
     beats = tables.heartbeats(spark, sf001).where(F.col("blob_hour") < "2025/10/05")
     whole, stopped = os.path.join(scratch, "whole"), os.path.join(scratch, "stopped")
