@@ -14,6 +14,10 @@ from fleetpulse.session import stored
 
 #: Silences that begin and end within so many seconds of each other are taken for one outage.
 TOGETHER_SECONDS = 600
+#: Points that one task compares, as long as single cells allow.
+TASK_POINTS = 100_000
+#: Cells with more points than this are summed on a grid of their own.
+SMALL_CELL = 256
 
 
 def typed_silences(heartbeats: DataFrame, threshold: int = OUTAGE_SECONDS) -> DataFrame:
@@ -70,13 +74,40 @@ def count_close(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, reach:
     return sums[right, high] - sums[left, high] - sums[right, low] + sums[left, low]
 
 
+def count_close_in_cells(
+    cells: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, reach: int
+) -> np.ndarray:
+    """:func:`count_close` within each of many cells; ``cells`` is sorted.
+
+    Points of small cells are compared with the point 1, 2, 3, ... places
+    further on, for all cells at once.
+    """
+    close = counts.astype(np.int64)
+    _, first, sizes = np.unique(cells, return_index=True, return_counts=True)
+    for a, n in zip(first[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL]):
+        own = slice(a, a + n)
+        close[own] = count_close(starts[own], ends[own], counts[own], reach)
+    at, step = np.flatnonzero(np.repeat(sizes <= SMALL_CELL, sizes)), 1
+    while True:
+        at = at[at < len(cells) - step]
+        at = at[cells[at] == cells[at + step]]
+        if not len(at):
+            return close
+        other = at + step
+        near = (abs(starts[at] - starts[other]) <= reach) & (abs(ends[at] - ends[other]) <= reach)
+        close[at[near]] += counts[other[near]]
+        close[other[near]] += counts[at[near]]
+        step += 1
+
+
 def shared_outages(silences: DataFrame, together_seconds: int = TOGETHER_SECONDS) -> DataFrame:
     """Add to each silence how many others share time with it, and how many began and ended with it.
 
     A network outage silences many gateways at the same time.  Silences with
     the same seconds are counted as one point first; points meet in square
     cells of ``together_seconds``, so even an outage of the whole fleet gives
-    a task no more than the seconds of nine cells squared.
+    a cell no more than the seconds of nine cells squared.  A task counts in
+    many cells at once, as most hold few points.
     """
     silences = stored(silences, "silences")
     seconds = [epoch_seconds(F.col("silent_from")).alias("start"), epoch_seconds(F.col("silent_to")).alias("end")]
@@ -89,14 +120,17 @@ def shared_outages(silences: DataFrame, together_seconds: int = TOGETHER_SECONDS
                 ((F.col("dx") == 0) & (F.col("dy") == 0)).alias("own"))
     )
 
-    def count(cell: pd.DataFrame) -> pd.DataFrame:
-        own = cell["own"].to_numpy()
-        if not own.any():
-            return pd.DataFrame({"start": [], "end": [], "together": []})
-        close = count_close(cell["start"].to_numpy(), cell["end"].to_numpy(), cell["n"].to_numpy(), together_seconds)
-        return pd.DataFrame({"start": cell["start"][own], "end": cell["end"][own], "together": close[own] - 1})
+    tasks = max(1, 9 * silences.count() // TASK_POINTS)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["x", "y"])
+        cells = rows.groupby(["x", "y"]).ngroup().to_numpy()
+        close = count_close_in_cells(cells, *(rows[c].to_numpy() for c in ("start", "end", "n")), together_seconds)
+        return rows.assign(together=close - 1).loc[rows["own"], ["start", "end", "together"]]
 
-    together = points.groupBy("x", "y").applyInPandas(count, "start long, end long, together long")
+    together = points.groupBy(F.pmod(F.xxhash64("x", "y"), F.lit(tasks))).applyInPandas(
+        count, "start long, end long, together long"
+    )
     return _overlapping(silences).select("*", *seconds).join(together, ["start", "end"]).select(
         "gateway", "silent_from", "silent_to", "silent_seconds", "overlapping", "together"
     )

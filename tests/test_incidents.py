@@ -14,6 +14,19 @@ def test_close_points_match_brute_force():
         assert (incidents.count_close(a, b, n, 7) == near @ n).all()
 
 
+def test_many_cells_are_counted_at_once(spark):
+    rng = np.random.default_rng(3)
+    cells = np.sort(np.concatenate([rng.integers(0, 60, 300), np.full(400, 70)]))
+    a, b, n = rng.integers(0, 50, 700), rng.integers(0, 50, 700), rng.integers(1, 4, 700)
+    near = (abs(a[:, None] - a) <= 7) & (abs(b[:, None] - b) <= 7) & (cells[:, None] == cells)
+    assert (incidents.count_close_in_cells(cells, a, b, n, 7) == near @ n).all()
+    # Silences far apart lie in cells of their own.
+    start = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"g{i}", start + dt.timedelta(hours=i), start + dt.timedelta(hours=i + 9), 32_400) for i in range(40)]
+    silences = spark.createDataFrame(rows, "gateway string, silent_from timestamp, silent_to timestamp, silent_seconds long")
+    assert {r.together for r in incidents.shared_outages(silences).collect()} == {0}
+
+
 def test_an_outage_of_the_whole_fleet(spark):
     rng = random.Random(2)
     start = dt.datetime(2025, 10, 15, tzinfo=dt.timezone.utc)
