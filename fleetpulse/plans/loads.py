@@ -340,6 +340,10 @@ def _read_rows(spark: SparkSession, path: str, schema: StructType, filled: str)
 
 def _replace_arrived(beats: DataFrame, messages: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Replace the beats of the storage days in ``messages``; returns every event ``day`` that had or has some."""
+    if not exists(messages.sparkSession, path):
+        sinks.write_dynamic(beats.hint("rebalance", "day", "arrived"), path, ["day", "arrived"])
+        return stored(_read_or_empty(messages.sparkSession, path, schema).select("day").distinct(), "event-days")
+    beats = stored(beats, "arrived-beats")
     arrived = messages.select(arrival_day().alias("arrived")).distinct()
     held = _read_or_empty(messages.sparkSession, path, schema).select("day", "arrived").distinct()
     before = stored(held.join(arrived, "arrived", "left_semi"), "replaced-days")
@@ -401,7 +405,7 @@ def merge_outages(messages: DataFrame, out: str, threshold: int = outages.OUTAGE
         .agg(F.sum("_n").alias("_n"))
         .withColumn("day", utc_date_text("t"))
     )
-    beats = stored(beats, "arrived-beats").where(F.col("day").isNotNull())
+    beats = beats.where(F.col("day").isNotNull())
     dates = _replace_arrived(beats, messages, f"{out}/beats", BEATS_SCHEMA)
     days = [r.day for r in dates.collect()]
     if not days:
@@ -450,7 +454,6 @@ def merge_device_stays(messages: DataFrame, out: str) -> None:
     that it touches are found again.  Days may come in any order and again.
     """
     beats = stays.device_beats(messages, also={"arrived": arrival_day()}).withColumn("day", utc_date_text("valid_from"))
-    beats = stored(beats, "device-beats")
     dates = _replace_arrived(beats, messages, f"{out}/beats", DEVICE_BEATS_SCHEMA)
     days = [r.day for r in dates.collect()]
     if days:

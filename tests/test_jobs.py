@@ -315,6 +315,17 @@ def test_stopped_clean_load_runs_again(spark, sf001, scratch, monkeypatch):
     assert rows_of(spark.read.parquet(f"{stopped}/quarantine")) == rows_of(spark.read.parquet(f"{whole}/quarantine"))
 
 
+def test_first_merge_writes_beats_once(spark, scratch, monkeypatch):
+    copied, store = [], loads.stored
+    monkeypatch.setattr(loads, "stored", lambda df, name: copied.append(name) or store(df, name))
+    # Made-up beats for the test.
+    beats = spark.createDataFrame(
+        [("edge_heartbeat", "g", None, f"2025-10-15T{h}:00:00Z", None, f"2025/10/15/{h}") for h in ("01", "20")], HB_DDL)
+    loads.merge_new_days(beats, scratch, loads.merge_outages)
+    assert "arrived-beats" not in copied
+    assert [r.self_hb_diff for r in loads.read_outages(spark, scratch).collect()] == [19 * 3600]
+
+
 def test_incremental_outages_with_late_and_repeated_days(spark, odd, scratch):
     from fleetpulse.operators import outages
 
